@@ -166,20 +166,42 @@ def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_cont
     )
 
 
-def flag_gaps(rows: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
-    """``rows`` with a boolean ``is_gap`` column, all rows kept."""
+def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame | None = None,
+                   small: bool | None = False) -> DataFrame:
+    """``rows`` with ``is_gap`` and, given customer contracts, ``has_agreement``; all rows kept.
+
+    ``is_gap`` follows the report rule on each row's own created day;
+    ``has_agreement`` is true when a customer-level agreement of the row's
+    customer is in force that day. Both are computed once per key-day and
+    joined back in a single join.
+    """
     kd = key_days(rows)
     if small is None:
         kd, small = broadcast_if_small(kd)
     flags = gap_flags(kd, product_contracts, small).select(
-        F.col(CUST).alias("_g_cust"), F.col(ITEM).alias("_g_item"), F.col(DAY).alias("_g_day"),
+        F.col(CUST).alias("_f_cust"), F.col(ITEM).alias("_f_item"), F.col(DAY).alias("_f_day"),
         F.lit(True).alias("_gap"),
     )
-    joined = rows.join(
+    info = kd.join(
         flags,
-        (rows[CUST] == flags["_g_cust"]) & (rows[DAY] == flags["_g_day"]) & rows[ITEM].eqNullSafe(flags["_g_item"]),
+        (kd[CUST] == flags["_f_cust"]) & (kd[DAY] == flags["_f_day"]) & kd[ITEM].eqNullSafe(flags["_f_item"]),
         "left",
+    ).select(CUST, ITEM, DAY, F.col("_gap").isNotNull().alias("_is_gap"))
+    if customer_contracts is not None:
+        agreements = customer_agreements_on_days(kd.select(CUST, DAY).distinct(), customer_contracts, small)
+        info = info.join(agreements.select(CUST, DAY, F.lit(True).alias("_agr")), [CUST, DAY], "left")
+    else:
+        info = info.withColumn("_agr", F.lit(None).cast("boolean"))
+    info = info.select(
+        F.col(CUST).alias("_i_cust"), F.col(ITEM).alias("_i_item"), F.col(DAY).alias("_i_day"),
+        "_is_gap", "_agr",
     )
-    return joined.withColumn("is_gap", rows[CUST].isNull() | F.col("_gap").isNotNull()).drop(
-        "_g_cust", "_g_item", "_g_day", "_gap"
+    joined = rows.join(
+        info,
+        (rows[CUST] == info["_i_cust"]) & (rows[DAY] == info["_i_day"]) & rows[ITEM].eqNullSafe(info["_i_item"]),
+        "left",
     )
+    out = joined.withColumn("is_gap", F.coalesce(F.col("_is_gap"), F.lit(True)))
+    if customer_contracts is not None:
+        out = out.withColumn("has_agreement", F.coalesce(F.col("_agr"), F.lit(False)))
+    return out.drop("_i_cust", "_i_item", "_i_day", "_is_gap", "_agr")

@@ -12,6 +12,7 @@ from gapwatch.functions.text import contains_ci
 from gapwatch.operators.coverage import (
     attach_coverage,
     contracts_in_force_between,
+    coverage_flags,
     distinct_order_rows,
     project_orders,
 )
@@ -79,10 +80,8 @@ def no_contract_orders(orders: DataFrame, product_contracts: DataFrame, customer
 
 def uncovered_orders(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Distinct raw order rows (all 26 columns) that the report rule treats as gaps, any day."""
-    from gapwatch.operators.coverage import flag_gaps
-
     rows = orders.select(*RAW_ORDER_COLUMNS).distinct()
-    return flag_gaps(rows, product_contracts).where("is_gap").select(*RAW_ORDER_COLUMNS)
+    return coverage_flags(rows, product_contracts).where("is_gap").select(*RAW_ORDER_COLUMNS)
 
 
 def product_contract_matches(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
