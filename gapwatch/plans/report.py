@@ -17,7 +17,7 @@ from gapwatch.operators.coverage import (
     project_orders,
 )
 from gapwatch.operators.joins import interval_join
-from gapwatch.schema import DEFAULT_TOKEN, RAW_ORDER_COLUMNS, REPORT_COLUMNS
+from gapwatch.schema import CONTRACT_COLUMNS, DEFAULT_TOKEN, ORDER_COLUMNS, RAW_ORDER_COLUMNS, REPORT_COLUMNS
 from gapwatch.sources.tables import load_tables
 
 DEFAULT_RUN_DATE = dt.date(2024, 3, 2)
@@ -39,6 +39,22 @@ def previous_day_orders(orders: DataFrame, run_date=None) -> DataFrame:
     return orders.where(F.col("created_date") == F.date_sub(run, 1))
 
 
+def coverage_gap_rows(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
+                      token: str, run_date, order_columns: list[str]) -> DataFrame:
+    """The report rule for orders described by any set of columns.
+
+    ``order_columns`` must include customer_id, item_suffix, created_date and
+    call_type; rows equal in them are one candidate. Output: those columns,
+    then the five report contract columns.
+    """
+    day = day_before(run_date)
+    todays = partner_orders(orders.where(F.col("created_date") == day), token)
+    candidates = todays.select(*order_columns).distinct()
+    pc = contracts_in_force_between(product_contracts, day, day)
+    cc = contracts_in_force_between(customer_contracts, day, day)
+    return attach_coverage(candidates, pc, cc, small=None).select(*order_columns, *CONTRACT_COLUMNS)
+
+
 def coverage_gap_report(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
                         token: str = DEFAULT_TOKEN, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Previous day's partner orders that no product contract covered.
@@ -49,11 +65,8 @@ def coverage_gap_report(orders: DataFrame, product_contracts: DataFrame, custome
     with the dates of such id-less contracts, and the customer-level agreement
     in force on D (customer and lowest suffix), if any. 29 columns.
     """
-    day = day_before(run_date)
-    candidates = distinct_order_rows(partner_orders(orders.where(F.col("created_date") == day), token))
-    pc = contracts_in_force_between(product_contracts, day, day)
-    cc = contracts_in_force_between(customer_contracts, day, day)
-    return attach_coverage(candidates, pc, cc, small=None).select(*REPORT_COLUMNS)
+    return coverage_gap_rows(project_orders(orders), product_contracts, customer_contracts, token, run_date,
+                             ORDER_COLUMNS)
 
 
 def coverage_gap_report_for_days(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
