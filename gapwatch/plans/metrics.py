@@ -28,7 +28,8 @@ def flagged_partner_rows(orders: DataFrame, product_contracts: DataFrame, custom
     return coverage_flags(rows, product_contracts, customer_contracts)
 
 
-def _counts(gap=F.col("is_gap")):
+def _counts():
+    gap = F.col("is_gap")
     return [
         F.count(F.lit(1)).alias("partner_rows"),
         F.count(F.when(gap, 1)).alias("gap_rows"),
