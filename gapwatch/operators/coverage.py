@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.dates import in_force
-from gapwatch.operators.joins import broadcast_if_small
+from gapwatch.operators.joins import fits_broadcast
 from gapwatch.schema import ORDER_COLUMNS, ORDER_RENAMES
 
 CUST, ITEM, DAY = "customer_id", "item_suffix", "created_date"
@@ -48,11 +48,10 @@ def key_days(rows: DataFrame) -> DataFrame:
 
 
 def _probe(kd: DataFrame, small: bool | None) -> DataFrame:
+    """The probe side of a contract join, hinted for broadcast when known (or counted) to be small."""
     if small is None:
-        kd, _ = broadcast_if_small(kd)
-    elif small:
-        kd = F.broadcast(kd)
-    return kd
+        small = fits_broadcast(kd)
+    return F.broadcast(kd) if small else kd
 
 
 def product_gaps(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
@@ -146,7 +145,7 @@ def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_cont
     """
     kd = key_days(rows)
     if small is None:
-        kd, small = broadcast_if_small(kd)
+        small = fits_broadcast(kd)
     gaps = product_gaps(kd, product_contracts, small)
     cust = customer_agreements_on_days(kd.select(CUST, DAY).distinct(), customer_contracts, small)
     info = gaps.join(cust.drop("contracts_in_force"), [CUST, DAY], "left").select(
@@ -177,7 +176,7 @@ def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contr
     """
     kd = key_days(rows)
     if small is None:
-        kd, small = broadcast_if_small(kd)
+        small = fits_broadcast(kd)
     flags = gap_flags(kd, product_contracts, small).select(
         F.col(CUST).alias("_f_cust"), F.col(ITEM).alias("_f_item"), F.col(DAY).alias("_f_day"),
         F.lit(True).alias("_gap"),

@@ -14,16 +14,13 @@ from gapwatch.functions.dates import in_force
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only after counting it.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` is small enough to broadcast, decided by counting it.
 
-    Returns the (possibly hinted) frame and whether it was hinted. Above the
-    limit the frame is left to the planner, which shuffles both sides.
+    Callers hint the broadcast only when this holds; above the limit the
+    join is left to the planner, which shuffles both sides.
     """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    return df.count() <= max_rows
 
 
 def interval_join(
