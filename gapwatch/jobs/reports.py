@@ -79,8 +79,8 @@ def backfill_reports(orders: DataFrame, product_contracts: DataFrame, customer_c
                                             min(missing), max(missing))
         rows = rows.where(F.col("created_date").isin(missing))
         staging = scratch_path(spark, "backfill")
-        rows.withColumn("_day", F.date_format("created_date", "yyyy-MM-dd")).write.partitionBy("_day") \
-            .options(**CSV_OPTIONS).csv(staging)
+        rows.withColumn("_day", F.date_format("created_date", "yyyy-MM-dd")).hint("rebalance", "_day") \
+            .write.partitionBy("_day").options(**CSV_OPTIONS).csv(staging)
         written = {name.split("=", 1)[1] for name in files.list_dirs(spark, staging) if name.startswith("_day=")}
         for d in missing:
             name = d.isoformat()
@@ -107,7 +107,9 @@ def partner_reports(orders: DataFrame, product_contracts: DataFrame, customer_co
     pc = contracts_in_force_between(product_contracts, day, day)
     cc = contracts_in_force_between(customer_contracts, day, day)
     covered = attach_coverage(candidates, pc, cc, small=None)
-    return covered.join(F.broadcast(mapping), "call_type").select("partner_id", *REPORT_COLUMNS)
+    # The call-type map grows with the variety of call types, so no broadcast is
+    # forced; adaptive execution broadcasts it when its measured size is small.
+    return covered.join(mapping, "call_type").select("partner_id", *REPORT_COLUMNS)
 
 
 def export_partner_reports(orders, product_contracts, customer_contracts, partners, out_root: str,

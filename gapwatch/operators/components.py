@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from gapwatch.session import shared_dir
 
 
+# Repeated edges inside a round only repeat work, never change a minimum, so
+# each round removes duplicates once, at its end.
+
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -27,13 +30,22 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Orient every edge from the larger to the smaller node.
-    e = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    e = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     m = e.groupBy("u").agg(F.min("v").alias("m"))
     linked = e.join(m, "u").select(F.col("v").alias("u"), "m")
     own = m.select("u", "m")
     return linked.unionByName(own).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v"))
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (it is kept while being written)."""
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """Label every node with the least node of its component.
 
@@ -42,11 +54,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     shared_dir(edges.sparkSession)
     nodes = edges.select(F.col(src).alias("n")).unionByName(edges.select(F.col(dst).alias("n"))).distinct()
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")).distinct()
-    e = e.checkpoint()
+    e = _checkpoint(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
+                    .distinct())
     previous = None
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).distinct().checkpoint()
+    for _round in range(max_rounds):
+        e = _checkpoint(_small_star(_large_star(e)).distinct())
         # The rounds stop when an edge set repeats; its size and two sums of
         # independent hashes stand for the set.
         signature = tuple(e.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.operators.components import connected_components
+from gapwatch.operators.validation import reason_codes
 from gapwatch.operators.intervals import (
     daily_distinct_in_force,
     holes_between,
@@ -74,9 +75,15 @@ def contract_renewal_chains(product_contracts: DataFrame, max_gap_days: int = 31
     members = runs.select(*KEYS, "contract_id", "start_date", "end_date", node.alias("node"))
     # Runs sharing a contract id: a star from the least run of that id to each other run.
     per_id = members.groupBy(*KEYS, "contract_id").agg(F.min("node").alias("hub"))
-    edges = members.join(per_id, KEYS + ["contract_id"]).select(F.col("hub").alias("src"), F.col("node").alias("dst"))
-    labels = connected_components(edges)
-    chained = members.join(labels, members["node"] == labels["node"]).drop(labels["node"])
+    edges = members.join(per_id, KEYS + ["contract_id"]).select(F.col("hub").alias("src"), F.col("node").alias("dst")) \
+        .where(F.col("src") != F.col("dst"))
+    if edges.isEmpty():
+        # No contract id spans two runs: every run is a chain of its own.
+        chained = members.withColumn("component", F.col("node"))
+    else:
+        labels = connected_components(edges)
+        chained = members.join(labels, members["node"] == labels["node"], "left").select(
+            members["*"], F.coalesce(labels["component"], members["node"]).alias("component"))
     chains = chained.groupBy("component").agg(
         F.min("contract_id").alias("chain_id"),
         F.countDistinct("contract_id").alias("chain_length"),
@@ -97,11 +104,6 @@ def daily_contracts_in_force(product_contracts: DataFrame, customer_contracts: D
     return products.join(customers, "day")
 
 
-def _reasons(*checks) -> F.Column:
-    """Sorted array of the codes whose condition holds."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks]))))
-
-
 def contract_interval_anomalies(product_contracts: DataFrame, customer_contracts: DataFrame) -> DataFrame:
     """Contract rows that can never cover an order or break id rules, with reason codes."""
     s, e = F.col("start_date"), F.col("end_date")
@@ -111,13 +113,13 @@ def contract_interval_anomalies(product_contracts: DataFrame, customer_contracts
     product = product_contracts.select(
         F.lit("product").alias("source"), "customer_id", "item_suffix", "contract_id",
         F.lit(None).cast("int").alias("agreement_suffix"), "start_date", "end_date",
-        _reasons(*common, ("null_item", F.col("item_suffix").isNull()),
+        reason_codes(*common, ("null_item", F.col("item_suffix").isNull()),
                  ("null_contract_id", F.col("contract_id").isNull())).alias("reasons"),
     )
     customer = customer_contracts.select(
         F.lit("customer").alias("source"), "customer_id", F.lit(None).cast("int").alias("item_suffix"),
         F.lit(None).cast("bigint").alias("contract_id"), "agreement_suffix", "start_date", "end_date",
-        _reasons(*common, ("null_suffix", F.col("agreement_suffix").isNull())).alias("reasons"),
+        reason_codes(*common, ("null_suffix", F.col("agreement_suffix").isNull())).alias("reasons"),
     )
     return product.unionByName(customer).where(F.size("reasons") > 0)
 

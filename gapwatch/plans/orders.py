@@ -90,7 +90,9 @@ def shared_serial_customer_groups(orders: DataFrame) -> DataFrame:
         "customer_id", F.regexp_replace("item_serial_no", r"^\s+|\s+$", "").alias("serial")
     ).where(F.col("customer_id").isNotNull() & F.col("item_serial_no").isNotNull()).distinct()
     hubs = pairs.groupBy("serial").agg(F.min("customer_id").alias("hub"))
-    edges = pairs.join(hubs, "serial").select(F.col("hub").alias("src"), F.col("customer_id").alias("dst"))
+    # Only serials seen by two or more customers link anyone.
+    edges = pairs.join(hubs, "serial").where(F.col("hub") != F.col("customer_id")) \
+        .select(F.col("hub").alias("src"), F.col("customer_id").alias("dst"))
     labels = connected_components(edges)
     members = labels.select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
     sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
