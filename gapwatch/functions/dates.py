@@ -33,6 +33,12 @@ def day_before(run_date: str | dt.date | Column) -> Column:
     return F.date_sub(as_date(run_date), 1)
 
 
+def on_previous_day(col: str | Column, run_date=None) -> Column:
+    """True for dates equal to the day before ``run_date`` (today, read once, when None)."""
+    run = as_date(run_date) if run_date is not None else F.lit(dt.date.today())
+    return _col(col) == F.date_sub(run, 1)
+
+
 def in_force(point: str | Column, start: str | Column, end: str | Column) -> Column:
     """``start <= point <= end`` with both ends included.
 
@@ -43,6 +49,11 @@ def in_force(point: str | Column, start: str | Column, end: str | Column) -> Col
     return (_col(start) <= p) & (p <= _col(end))
 
 
+def active_on(df, day, start: str = "start_date", end: str = "end_date"):
+    """Rows of ``df`` whose period ``[start, end]`` holds ``day``; NULL bounds never do."""
+    return df.where(in_force(as_date(day), start, end))
+
+
 def month_start(col: str | Column) -> Column:
     """First day of the month of a DATE column."""
     return F.trunc(_col(col), "month")

@@ -55,3 +55,24 @@ def prefixed(df: DataFrame, prefix: str, columns: list[str] | None = None) -> Da
     """Select ``columns`` (all by default) renamed with ``prefix``."""
     cols = columns or df.columns
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
+
+
+def uncovered(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], point: str, start: str, end: str,
+              marker: str | None = None) -> DataFrame:
+    """Left rows that no right row covers (interval anti-join).
+
+    With ``marker`` (a right column, such as a contract id) the test is the
+    exact one of a left join followed by a NULL test on that column: a left row
+    is kept when nothing matches, and also once per matching right row whose
+    marker is NULL, with that row's columns. Without ``marker`` it is a
+    ``left_anti`` join, which keeps only left rows with no match at all; the two
+    agree only when the marker is never NULL.
+    """
+    if marker is None:
+        clash = set(left.columns) & set(right.columns)
+        if clash:
+            raise ValueError(f"rename shared columns before joining: {sorted(clash)}")
+        conds = [left[lk] == right[rk] for lk, rk in on] + [in_force(left[point], right[start], right[end])]
+        return left.join(right, reduce(lambda a, b: a & b, conds), "left_anti")
+    joined = interval_join(left, right, on, point, start, end, how="left")
+    return joined.where(F.col(marker).isNull())

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.functions.dates import as_date, day_before, in_force
+from gapwatch.functions.dates import active_on, as_date, day_before, in_force, on_previous_day
 from gapwatch.functions.text import contains_ci
 from gapwatch.operators.coverage import (
     attach_coverage,
@@ -35,8 +35,7 @@ def orders_on_day(orders: DataFrame, day) -> DataFrame:
 
 def previous_day_orders(orders: DataFrame, run_date=None) -> DataFrame:
     """Order rows created on the calendar day before ``run_date`` (today when None)."""
-    run = as_date(run_date) if run_date is not None else F.lit(dt.date.today())
-    return orders.where(F.col("created_date") == F.date_sub(run, 1))
+    return orders.where(on_previous_day("created_date", run_date))
 
 
 def coverage_gap_rows(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
@@ -134,7 +133,7 @@ def customer_contract_fallback(orders: DataFrame, product_contracts: DataFrame,
 
 def product_contracts_in_force(product_contracts: DataFrame, day=dt.date(2024, 3, 1)) -> DataFrame:
     """Product contract rows in force on ``day``, both ends included."""
-    return product_contracts.where(in_force(as_date(day), "start_date", "end_date"))
+    return active_on(product_contracts, day)
 
 
 def customer_agreement_on_day(customer_contracts: DataFrame, day=dt.date(2024, 3, 1)) -> DataFrame:

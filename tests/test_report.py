@@ -71,3 +71,29 @@ def test_matches_reference_sql(spark):
 def test_odd_tables_match_reference_sql(spark):
     root = table_root("odd")
     assert rows_of(report.coverage_gap_report_at(spark, root)) == duck_rows(reference_sql("coverage_gap_report"), root)
+
+
+def test_anti_join_modes_differ_only_on_null_ids(spark):
+    from gapwatch.operators.joins import uncovered
+
+    orders, pcs, _ = frames(spark)
+    day = orders.where((F.col("created_date") == "2024-03-01") & F.upper("call_type").contains("ACME")) \
+        .select("order_id", "customer_id", "item_suffix", "created_date")
+    right = pcs.select(F.col("customer_id").alias("c"), F.col("item_suffix").alias("i"),
+                       "contract_id", "start_date", "end_date")
+    on = [("customer_id", "c"), ("item_suffix", "i")]
+    exact = {r.order_id for r in uncovered(day, right, on, "created_date", "start_date", "end_date",
+                                           marker="contract_id").collect()}
+    anti = {r.order_id for r in uncovered(day, right, on, "created_date", "start_date", "end_date").collect()}
+    assert exact - anti == {11}
+    assert anti <= exact
+
+
+def test_previous_day_and_in_force_helpers(spark):
+    from gapwatch.functions import active_on, on_previous_day
+
+    orders, pcs, _ = frames(spark)
+    ids = {r.order_id for r in orders.where(on_previous_day("created_date", "2024-03-02")).collect()}
+    assert 15 not in ids and 16 not in ids and 1 in ids
+    in_force = {r.contract_id for r in active_on(pcs, "2024-03-01").collect()}
+    assert {103, 104}.issubset(in_force) and 105 not in in_force and 106 not in in_force and 118 not in in_force
