@@ -54,83 +54,87 @@ def _probe(kd: DataFrame, small: bool | None) -> DataFrame:
     return F.broadcast(kd) if small else kd
 
 
-def product_gaps(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
-    """Gap key-days with the dates the report shows for them.
+def key_day_events(kd: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame | None = None,
+                   small: bool | None = False) -> DataFrame:
+    """Everything the coverage rules need about each key-day, in one sorted pass.
+
+    The key-days, the product contracts in force on them and (optionally) the
+    customer agreements in force on them are stacked as rows of three kinds
+    (probe, product, customer) and summarised with one window over
+    (customer_id, item_suffix, created_date). Every row carries:
 
-    Input: distinct key-days. Output columns customer_id, item_suffix,
-    created_date, product_start_date, product_end_date: one row per distinct
-    date pair of an in-force contract without id, or one row with NULL dates
-    when no contract is in force at all. Key-days covered only by contracts
-    with ids give no row.
+    * ``_kind``: 0 product contract, 1 customer agreement, 2 the key-day itself;
+    * ``_pc_id``, ``product_start_date``, ``product_end_date`` for product rows;
+    * ``_products``: product contracts in force on the key-day;
+    * ``_null_ids``: how many of them have no contract id;
+    * ``_agreements``: customer agreements in force that day;
+    * ``min_agreement_suffix``: their least non-NULL suffix.
 
     ``small=True`` broadcasts the key-days, ``None`` counts them first and
-    broadcasts below the row limit; the contract table is then streamed
-    without a shuffle.
+    broadcasts below the row limit, so the contract tables stream past them
+    without a shuffle; otherwise both sides are shuffled on the keys.
     """
+    probe = _probe(kd, small)
+    none_long, none_date, none_int = (F.lit(None).cast(t) for t in ("bigint", "date", "int"))
     pc = product_contracts.select(
-        F.col("customer_id").alias("_pc_cust"),
-        F.col("item_suffix").alias("_pc_item"),
-        F.col("contract_id").alias("_pc_id"),
-        F.col("start_date").alias("product_start_date"),
-        F.col("end_date").alias("product_end_date"),
+        F.col("customer_id").alias("_pc_cust"), F.col("item_suffix").alias("_pc_item"),
+        F.col("contract_id").alias("_pc_id"), F.col("start_date").alias("_pc_start"),
+        F.col("end_date").alias("_pc_end"),
     )
-    probe = _probe(kd, small)
-    matched = pc.join(
+    products = pc.join(
         probe,
-        (pc["_pc_cust"] == probe[CUST])
-        & (pc["_pc_item"] == probe[ITEM])
-        & in_force(probe[DAY], pc["product_start_date"], pc["product_end_date"]),
+        (pc["_pc_cust"] == probe[CUST]) & (pc["_pc_item"] == probe[ITEM])
+        & in_force(probe[DAY], pc["_pc_start"], pc["_pc_end"]),
         "inner",
-    ).select(
-        probe[CUST], probe[ITEM], probe[DAY], "_pc_id", "product_start_date", "product_end_date",
-        F.lit(False).alias("_probe"),
-    )
-    probes = kd.select(
-        CUST, ITEM, DAY,
-        F.lit(None).cast("bigint").alias("_pc_id"),
-        F.lit(None).cast("date").alias("product_start_date"),
-        F.lit(None).cast("date").alias("product_end_date"),
-        F.lit(True).alias("_probe"),
-    )
+    ).select(probe[CUST], probe[ITEM], probe[DAY], F.lit(0).alias("_kind"), "_pc_id",
+             F.col("_pc_start").alias("product_start_date"), F.col("_pc_end").alias("product_end_date"),
+             none_int.alias("_suffix"))
+    parts = [products, kd.select(CUST, ITEM, DAY, F.lit(2).alias("_kind"), none_long.alias("_pc_id"),
+                                 none_date.alias("product_start_date"), none_date.alias("product_end_date"),
+                                 none_int.alias("_suffix"))]
+    if customer_contracts is not None:
+        cc = customer_contracts.select(
+            F.col("customer_id").alias("_cc_cust"), F.col("agreement_suffix").alias("_cc_suffix"),
+            F.col("start_date").alias("_cc_start"), F.col("end_date").alias("_cc_end"),
+        )
+        agreements = cc.join(
+            probe, (cc["_cc_cust"] == probe[CUST]) & in_force(probe[DAY], cc["_cc_start"], cc["_cc_end"]), "inner",
+        ).select(probe[CUST], probe[ITEM], probe[DAY], F.lit(1).alias("_kind"), none_long.alias("_pc_id"),
+                 none_date.alias("product_start_date"), none_date.alias("product_end_date"),
+                 F.col("_cc_suffix").alias("_suffix"))
+        parts.append(agreements)
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
     w = Window.partitionBy(CUST, ITEM, DAY)
-    both = matched.unionByName(probes).withColumn(
-        "_matches", F.count(F.when(~F.col("_probe"), 1)).over(w)
+    is_product, is_agreement = F.col("_kind") == 0, F.col("_kind") == 1
+    return stacked.select(
+        "*",
+        F.count(F.when(is_product, 1)).over(w).alias("_products"),
+        F.count(F.when(is_product & F.col("_pc_id").isNull(), 1)).over(w).alias("_null_ids"),
+        F.count(F.when(is_agreement, 1)).over(w).alias("_agreements"),
+        F.min(F.when(is_agreement, F.col("_suffix"))).over(w).alias("min_agreement_suffix"),
     )
-    keep = (F.col("_probe") & (F.col("_matches") == 0)) | (~F.col("_probe") & F.col("_pc_id").isNull())
-    return both.where(keep).select(CUST, ITEM, DAY, "product_start_date", "product_end_date").distinct()
 
 
-def gap_flags(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
-    """One row per gap key-day: customer_id, item_suffix, created_date."""
-    return product_gaps(kd, product_contracts, small).select(CUST, ITEM, DAY).distinct()
+def product_gaps(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
+    """Gap key-days with the dates the report shows for them.
 
+    Output columns customer_id, item_suffix, created_date,
+    product_start_date, product_end_date: one row per distinct date pair of an
+    in-force contract without id, or one row with NULL dates when no contract
+    is in force at all. Key-days covered only by contracts with ids give no row.
+    """
+    events = key_day_events(kd, product_contracts, None, small)
+    keep = ((F.col("_kind") == 2) & (F.col("_products") == 0)) | ((F.col("_kind") == 0) & F.col("_pc_id").isNull())
+    return events.where(keep).select(CUST, ITEM, DAY, "product_start_date", "product_end_date").distinct()
 
-def customer_agreements_on_days(cust_days: DataFrame, customer_contracts: DataFrame,
-                                small: bool | None = False) -> DataFrame:
-    """For distinct (customer_id, created_date) pairs, the customer-level agreements in force.
 
-    One row per pair with at least one agreement in force: customer_id,
-    created_date, contract_customer_id (the customer), contracts_in_force
-    (rows in force, repeats counted) and min_agreement_suffix (least non-NULL
-    suffix, compared as numbers).
-    """
-    cc = customer_contracts.select(
-        F.col("customer_id").alias("_cc_cust"),
-        F.col("agreement_suffix").alias("_cc_suffix"),
-        F.col("start_date").alias("_cc_start"),
-        F.col("end_date").alias("_cc_end"),
-    )
-    probe = _probe(cust_days, small)
-    joined = cc.join(
-        probe,
-        (cc["_cc_cust"] == probe[CUST]) & in_force(probe[DAY], cc["_cc_start"], cc["_cc_end"]),
-        "inner",
-    )
-    return (
-        joined.groupBy(CUST, DAY)
-        .agg(F.count(F.lit(1)).alias("contracts_in_force"), F.min("_cc_suffix").alias("min_agreement_suffix"))
-        .select(CUST, DAY, F.col(CUST).alias("contract_customer_id"), "contracts_in_force", "min_agreement_suffix")
-    )
+def gap_flags(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
+    """One row per gap key-day: customer_id, item_suffix, created_date."""
+    events = key_day_events(kd, product_contracts, None, small)
+    return events.where((F.col("_kind") == 2) & ((F.col("_products") == 0) | (F.col("_null_ids") > 0))) \
+        .select(CUST, ITEM, DAY)
 
 
 def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
@@ -146,14 +150,14 @@ def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_cont
     kd = key_days(rows)
     if small is None:
         small = fits_broadcast(kd)
-    gaps = product_gaps(kd, product_contracts, small)
-    cust = customer_agreements_on_days(kd.select(CUST, DAY).distinct(), customer_contracts, small)
-    info = gaps.join(cust.drop("contracts_in_force"), [CUST, DAY], "left").select(
+    events = key_day_events(kd, product_contracts, customer_contracts, small)
+    keep = ((F.col("_kind") == 2) & (F.col("_products") == 0)) | ((F.col("_kind") == 0) & F.col("_pc_id").isNull())
+    info = events.where(keep).select(
         F.col(CUST).alias("_g_cust"), F.col(ITEM).alias("_g_item"), F.col(DAY).alias("_g_day"),
-        F.lit(None).cast("bigint").alias("product_contract_id"),
-        "product_start_date", "product_end_date", "contract_customer_id", "min_agreement_suffix",
-        F.lit(True).alias("_gap"),
-    )
+        "product_start_date", "product_end_date",
+        F.when(F.col("_agreements") > 0, F.col(CUST)).alias("contract_customer_id"),
+        "min_agreement_suffix",
+    ).distinct().withColumn("_gap", F.lit(True))
     joined = rows.join(
         info,
         (rows[CUST] == info["_g_cust"]) & (rows[DAY] == info["_g_day"]) & rows[ITEM].eqNullSafe(info["_g_item"]),
@@ -177,23 +181,11 @@ def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contr
     kd = key_days(rows)
     if small is None:
         small = fits_broadcast(kd)
-    flags = gap_flags(kd, product_contracts, small).select(
-        F.col(CUST).alias("_f_cust"), F.col(ITEM).alias("_f_item"), F.col(DAY).alias("_f_day"),
-        F.lit(True).alias("_gap"),
-    )
-    info = kd.join(
-        flags,
-        (kd[CUST] == flags["_f_cust"]) & (kd[DAY] == flags["_f_day"]) & kd[ITEM].eqNullSafe(flags["_f_item"]),
-        "left",
-    ).select(CUST, ITEM, DAY, F.col("_gap").isNotNull().alias("_is_gap"))
-    if customer_contracts is not None:
-        agreements = customer_agreements_on_days(kd.select(CUST, DAY).distinct(), customer_contracts, small)
-        info = info.join(agreements.select(CUST, DAY, F.lit(True).alias("_agr")), [CUST, DAY], "left")
-    else:
-        info = info.withColumn("_agr", F.lit(None).cast("boolean"))
-    info = info.select(
+    events = key_day_events(kd, product_contracts, customer_contracts, small)
+    info = events.where(F.col("_kind") == 2).select(
         F.col(CUST).alias("_i_cust"), F.col(ITEM).alias("_i_item"), F.col(DAY).alias("_i_day"),
-        "_is_gap", "_agr",
+        ((F.col("_products") == 0) | (F.col("_null_ids") > 0)).alias("_is_gap"),
+        (F.col("_agreements") > 0).alias("_agr"),
     )
     joined = rows.join(
         info,
