@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.text import contains_ci
+from gapwatch.session import shared_dir
 
 # Partner lists are small dimension tables; above this many rows the literal
 # substring test falls back to a shuffled join on call-type substrings.
@@ -25,8 +26,13 @@ def call_type_partners(orders: DataFrame, partners: DataFrame) -> DataFrame:
     p = partners.select("partner_id", F.col("token").alias("_token")).where(F.col("_token").isNotNull())
     if p.count() <= PARTNER_BROADCAST_LIMIT:
         pairs = call_types.join(F.broadcast(p), contains_ci(F.col("call_type"), F.col("_token")), "inner")
-        return pairs.select("call_type", "partner_id")
-    return _substring_match(call_types, p)
+        mapping = pairs.select("call_type", "partner_id")
+    else:
+        mapping = _substring_match(call_types, p)
+    # Callers use the map more than once (to select rows, then to tag them);
+    # writing it to the checkpoint folder computes it once and cuts its lineage.
+    shared_dir(orders.sparkSession)
+    return mapping.checkpoint(eager=True)
 
 
 def _substring_match(call_types: DataFrame, partners: DataFrame) -> DataFrame:

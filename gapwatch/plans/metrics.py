@@ -153,9 +153,12 @@ def heavy_gap_customers(orders, product_contracts, token=DEFAULT_TOKEN, s: float
     another. Exact shares are within any error bound asked of an estimate.
     """
     flagged = flagged_partner_rows(orders, product_contracts, None, token).where("is_gap")
-    total = flagged.select(F.count(F.lit(1))).scalar()
-    per = flagged.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per.select("customer_id", (F.col("_n") / total).alias("est_share")).where(F.col("est_share") >= s)
+    # Per-customer counts include the NULL customer, so the total is their sum
+    # and the scalar subquery reuses the same aggregation.
+    per = flagged.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per.select(F.sum("_n")).scalar()
+    return per.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", (F.col("_n") / total).alias("est_share")).where(F.col("est_share") >= s)
 
 
 def _gap_probes(orders, product_contracts, token) -> DataFrame:
