@@ -3,16 +3,17 @@
 Each run takes the source rows loaded after the previous run's high mark, up
 to the newest load time present, so rows with equal load times are never
 split between runs. A run first records its range in an intent file, then
-writes its rows under ``created_date=<day>/landing_run=<n>`` with dynamic
-partition overwrite, then its validation counts, and finally a commit file.
-A run stopped midway is redone with the same recorded range and rewrites
-exactly the partitions it owns, so every row lands once. Readers only see
-committed runs.
+appends its rows under ``created_date=<day>/landing_run=<n>/landing_attempt=<id>``,
+then its validation counts, and finally a commit file naming the attempt. A
+run stopped midway is redone with the same recorded range as a new attempt,
+so every row lands once; readers only see committed attempts, and nothing
+already written is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ RAW_ORDER_SCHEMA = (
 )
 
 
+LANDED_SCHEMA = RAW_ORDER_SCHEMA + ", landing_run int, landing_attempt string"
+
+
 def _log(table: str, kind: str, run: int) -> str:
     return f"{table.rstrip('/')}/_landing/{kind}/{run:010d}.json"
 
@@ -60,21 +64,23 @@ def land_increment(source: DataFrame, table: str) -> dict | None:
             return None
         record = {"run": run, "low": low, "high": int(high)}
         files.write_text(spark, _log(table, "intent", run), json.dumps(record))
+    attempt = uuid.uuid4().hex
     micros = F.unix_micros("loaded_at")
     rows = source.where(micros <= F.lit(record["high"]))
     if record["low"] is not None:
         rows = rows.where(micros > F.lit(record["low"]))
     # Rebalance by day: adaptive execution splits a heavy day over several
     # tasks and packs light days together, so each day gets few, large files.
-    rows = rows.select(*RAW_ORDER_COLUMNS).withColumn("landing_run", F.lit(run)).hint("rebalance", "created_date")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("created_date", "landing_run").parquet(table)
-    landed = spark.read.schema(RAW_ORDER_SCHEMA + ", landing_run int").parquet(table) \
-        .where(F.col("landing_run") == run)
-    validation_counts(landed).withColumn("landing_run", F.lit(run)).write.mode("overwrite") \
-        .parquet(f"{table.rstrip('/')}/_landing/validation/run={run}")
-    files.write_text(spark, _log(table, "commit", run), json.dumps(record))
-    return record
+    rows = rows.select(*RAW_ORDER_COLUMNS).withColumn("landing_run", F.lit(run)) \
+        .withColumn("landing_attempt", F.lit(attempt)).hint("rebalance", "created_date")
+    rows.write.mode("append").partitionBy("created_date", "landing_run", "landing_attempt").parquet(table)
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(table) \
+        .where((F.col("landing_run") == run) & (F.col("landing_attempt") == attempt))
+    validation_counts(landed).withColumn("landing_run", F.lit(run)).write \
+        .parquet(f"{table.rstrip('/')}/_landing/validation/run={run}/attempt={attempt}")
+    committed = dict(record, attempt=attempt)
+    files.write_text(spark, _log(table, "commit", run), json.dumps(committed))
+    return committed
 
 
 def land_all(source: DataFrame, table: str, max_runs: int = 1000) -> int:
@@ -95,21 +101,26 @@ def validation_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _committed_attempts(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    return sorted((run, rec["attempt"]) for run, rec in _runs(spark, table, "commit").items())
+
+
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
-    """The landed rows of committed runs, in the source's 26 columns."""
-    committed = sorted(_runs(spark, table, "commit"))
-    schema = RAW_ORDER_SCHEMA + ", landing_run int"
+    """The landed rows of committed attempts, in the source's 26 columns."""
+    committed = _committed_attempts(spark, table)
     if not committed:
-        return spark.createDataFrame([], schema).select(*RAW_ORDER_COLUMNS)
-    df = spark.read.schema(schema).parquet(table)
-    return df.where(F.col("landing_run").isin(committed)).select(*RAW_ORDER_COLUMNS)
+        return spark.createDataFrame([], RAW_ORDER_SCHEMA)
+    df = spark.read.schema(LANDED_SCHEMA).parquet(table)
+    # Attempt ids are unique, so they alone name the committed partitions.
+    return df.where(F.col("landing_attempt").isin([a for _, a in committed])).select(*RAW_ORDER_COLUMNS)
 
 
 def read_validation(spark: SparkSession, table: str) -> DataFrame:
-    """Validation counts per created day, summed over committed runs."""
-    committed = sorted(_runs(spark, table, "commit"))
-    df = spark.read.parquet(f"{table.rstrip('/')}/_landing/validation")
-    return df.where(F.col("run").isin(committed)).groupBy("created_date").agg(
+    """Validation counts per created day, summed over committed attempts."""
+    committed = _committed_attempts(spark, table)
+    paths = [f"{table.rstrip('/')}/_landing/validation/run={r}/attempt={a}" for r, a in committed]
+    df = spark.read.parquet(*paths)
+    return df.groupBy("created_date").agg(
         *[F.sum(c).alias(c) for c in ("rows", "null_customer", "null_item", "null_call_type")])
 
 

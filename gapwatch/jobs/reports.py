@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from gapwatch.operators.coverage import attach_coverage, contracts_in_force_betw
 from gapwatch.operators.partners import call_type_partners
 from gapwatch.plans.report import coverage_gap_report, coverage_gap_report_for_days
 from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS
-from gapwatch.session import scratch_path, shared_dir
+from gapwatch.session import shared_dir
 from gapwatch.sinks import files
 from gapwatch.sinks.csv import CSV_OPTIONS, read_csv, write_dated
 
@@ -78,7 +79,7 @@ def backfill_reports(orders: DataFrame, product_contracts: DataFrame, customer_c
         rows = coverage_gap_report_for_days(orders, product_contracts, customer_contracts, token,
                                             min(missing), max(missing))
         rows = rows.where(F.col("created_date").isin(missing))
-        staging = scratch_path(spark, "backfill")
+        staging = f"{root}/_staging/backfill-{uuid.uuid4().hex}"
         rows.withColumn("_day", F.date_format("created_date", "yyyy-MM-dd")).hint("rebalance", "_day") \
             .write.partitionBy("_day").options(**CSV_OPTIONS).csv(staging)
         written = {name.split("=", 1)[1] for name in files.list_dirs(spark, staging) if name.startswith("_day=")}
@@ -115,16 +116,26 @@ def partner_reports(orders: DataFrame, product_contracts: DataFrame, customer_co
 def export_partner_reports(orders, product_contracts, customer_contracts, partners, out_root: str,
                            run_date=dt.date(2024, 3, 2)) -> str:
     """Store :func:`partner_reports` as ``<out_root>/<report day>/partner_id=<id>/``, one folder
-    per partner (header-only for partners without rows); returns the day folder."""
+    per partner (header-only for partners without rows); returns the day folder.
+
+    The day is written to a fresh staging folder and swapped in; a previous
+    version of the day is moved to ``<out_root>/_replaced``, not deleted.
+    """
     spark = orders.sparkSession
     run = _day(run_date)
-    path = f"{out_root.rstrip('/')}/{(run - dt.timedelta(days=1)).isoformat()}"
+    root = out_root.rstrip("/")
+    day = (run - dt.timedelta(days=1)).isoformat()
+    tag = uuid.uuid4().hex
+    staging = f"{root}/_staging/{day}-{tag}"
     rows = partner_reports(orders, product_contracts, customer_contracts, partners, run)
-    rows.write.mode("overwrite").partitionBy("partner_id").options(**CSV_OPTIONS).csv(path)
-    present = set(files.list_dirs(spark, path))
+    rows.write.partitionBy("partner_id").options(**CSV_OPTIONS).csv(staging)
+    present = set(files.list_dirs(spark, staging))
+    # The partner list is a small dimension table (its size is checked when matching).
     for (pid,) in partners.select("partner_id").distinct().collect():
         if f"partner_id={pid}" not in present:
-            files.write_text(spark, f"{path}/partner_id={pid}/part-00000-header.csv", HEADER)
+            files.write_text(spark, f"{staging}/partner_id={pid}/part-00000-header.csv", HEADER)
+    path = f"{root}/{day}"
+    files.swap_in(spark, staging, path, f"{root}/_replaced/{day}-{tag}")
     return path
 
 

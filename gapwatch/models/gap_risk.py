@@ -91,7 +91,8 @@ def labelled_rows(orders, product_contracts, token=DEFAULT_TOKEN) -> DataFrame:
 
 def train_gap_risk(orders, product_contracts, model_path: str, token=DEFAULT_TOKEN,
                    split_day=dt.date(2024, 7, 1)) -> PipelineModel:
-    """Fit on partner rows created before ``split_day`` and store encodings and pipeline."""
+    """Fit on partner rows created before ``split_day`` and store encodings and pipeline
+    under ``model_path``, which must not exist yet."""
     rows = labelled_rows(orders, product_contracts, token)
     # The training rows feed seven encodings and every optimizer pass: keep them
     # rather than re-running the coverage test each time.
@@ -99,7 +100,7 @@ def train_gap_risk(orders, product_contracts, model_path: str, token=DEFAULT_TOK
     try:
         encodings = fit_encodings(train)
         for name, df in encodings.items():
-            df.write.mode("overwrite").parquet(f"{model_path}/encodings/{name}")
+            df.write.parquet(f"{model_path}/encodings/{name}")
         encodings = _load_encodings(train.sparkSession, model_path)
         features = apply_encodings(train, encodings).select("label", *FEATURES).persist()
         pipeline = Pipeline(stages=[
@@ -110,7 +111,7 @@ def train_gap_risk(orders, product_contracts, model_path: str, token=DEFAULT_TOK
         features.unpersist()
     finally:
         train.unpersist()
-    model.write().overwrite().save(f"{model_path}/pipeline")
+    model.write().save(f"{model_path}/pipeline")
     return model
 
 
@@ -146,5 +147,5 @@ def gap_risk_model_at(spark: SparkSession, root: str, token=DEFAULT_TOKEN) -> Da
     model_path = scratch_path(spark, "gap_risk_model")
     train_gap_risk(t["service_orders"], t["product_contracts"], model_path, token)
     scores_path = f"{model_path}/scores"
-    score_gap_risk(t["service_orders"], model_path, token).write.mode("overwrite").parquet(scores_path)
+    score_gap_risk(t["service_orders"], model_path, token).write.parquet(scores_path)
     return spark.read.parquet(scores_path)

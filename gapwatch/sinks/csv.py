@@ -7,9 +7,13 @@ NULL and empty text both written as an empty field, dates as yyyy-MM-dd.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gapwatch.sinks import files
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -25,8 +29,8 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> str:
-    """Write ``df`` as a CSV dataset at ``path``; an empty frame still gets a header-only file.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
+    """Write ``df`` as a CSV dataset at a new ``path``; an empty frame still gets a header-only file.
 
     ``single_file`` coalesces to one part file; meant for small outputs only.
     """
@@ -41,10 +45,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_dated(df: DataFrame, root: str, day: str, single_file: bool = False) -> str:
-    """Write ``df`` under ``<root>/<day>``, replacing that folder as a whole.
+    """Write ``df`` as ``<root>/<day>``, replacing that folder as a whole.
 
-    Other days are untouched. The folder is overwritten even when ``df`` is
-    empty, leaving a header-only file, so a rerun never keeps stale rows.
+    The dataset is written to a fresh folder under ``<root>/_staging`` and
+    then swapped in; a previous ``<root>/<day>`` is moved to
+    ``<root>/_replaced`` rather than deleted. Other days are untouched. An
+    empty ``df`` still replaces the day with a header-only file, so a rerun
+    never keeps stale rows.
     """
-    path = f"{root.rstrip('/')}/{day}"
-    return write_csv(df, path, mode="overwrite", single_file=single_file)
+    root = root.rstrip("/")
+    tag = uuid.uuid4().hex
+    staging = f"{root}/_staging/{day}-{tag}"
+    write_csv(df, staging, single_file=single_file)
+    target = f"{root}/{day}"
+    files.swap_in(df.sparkSession, staging, target, f"{root}/_replaced/{day}-{tag}")
+    return target

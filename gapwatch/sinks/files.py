@@ -45,14 +45,28 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file."""
+def swap_in(spark: SparkSession, new: str, target: str, keep_old_at: str) -> None:
+    """Make the complete folder ``new`` the folder ``target``.
+
+    An existing ``target`` is moved to ``keep_old_at`` (kept, not deleted), then
+    ``new`` is moved into place; readers never see a half-written target.
+    """
+    if exists(spark, target):
+        rename(spark, target, keep_old_at)
+    rename(spark, new, target)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file unless it already exists; returns whether it was written."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

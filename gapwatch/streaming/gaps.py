@@ -82,27 +82,25 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
                                  customer_contracts: DataFrame, out_root: str, checkpoint_path: str,
                                  token: str = DEFAULT_TOKEN, allowance_days: int = 2,
                                  trigger: dict | None = None):
-    """Start a query producing per-day partner and gap counts, final once a day's allowance passes.
+    """Start the queries producing per-day partner and gap counts, final once a day's allowance passes.
 
     A partner row counts for its created day D only when loaded before
-    D + 1 + ``allowance_days`` days, 00:00 UTC; later rows go to the side
-    output ``<out_root>/too_late``. Counted rows are kept once per distinct
-    24-column value, with their coverage flags, in ``<out_root>/counted``. A
-    day is emitted to ``<out_root>/daily`` once, when the latest load time
-    seen passes its allowance.
+    D + 1 + ``allowance_days`` days, 00:00 UTC. Later rows go to the side
+    output ``<out_root>/too_late``, written by a second query through Spark's
+    exactly-once file sink. Counted rows are kept once per distinct 24-column
+    value, with their coverage flags, in ``<out_root>/counted``. A day is
+    emitted to ``<out_root>/daily`` once, when the latest load time seen
+    passes its allowance. Returns the (counting, side output) queries.
     """
     root = out_root.rstrip("/")
     counted_path, late_path, daily_path = f"{root}/counted", f"{root}/too_late", f"{root}/daily"
-    watermark_path = f"{root}/_watermark"
+    marks_path = f"{root}/_load_marks"
+    on_time = utc_instant_before("loaded_at", "created_date", days=1 + allowance_days)
+    partner = orders_stream.where(contains_ci("call_type", token))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partner = batch.where(contains_ci("call_type", token))
-        on_time = utc_instant_before("loaded_at", "created_date", days=1 + allowance_days)
-        # Side output, keyed by micro-batch so a replay rewrites the same partition.
-        partner.where(~on_time).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_path)
-        rows = distinct_order_rows(partner.where(on_time)).persist()
+        rows = distinct_order_rows(batch.where(contains_ci("call_type", token) & on_time)).persist()
         try:
             if not rows.isEmpty():
                 stored = _stored(spark, counted_path, _batch_days(rows))
@@ -112,14 +110,16 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
                 _by_month(flagged).write.mode("append").partitionBy("created_month").parquet(counted_path)
         finally:
             rows.unpersist()
-        # Progress of time is the latest load seen by any batch so far, kept as epoch microseconds.
+        # Progress of time: the latest load seen so far, in epoch microseconds,
+        # one small file per micro-batch holding the running maximum.
         mark = batch.select(F.unix_micros(F.max("loaded_at"))).first()[0]
-        prev = files.read_text(spark, watermark_path)
+        earlier = sorted(int(n) for n in files.list_files(spark, marks_path) if n.isdigit() and int(n) < batch_id)
+        prev = files.read_text(spark, f"{marks_path}/{earlier[-1]}") if earlier else None
         seen = [int(v) for v in (mark, prev) if v is not None]
         if not seen:
             return
         latest = max(seen)
-        files.write_text(spark, watermark_path, str(latest))
+        files.write_text(spark, f"{marks_path}/{batch_id}", str(latest))
         if not files.exists(spark, counted_path):
             return
         counted = spark.read.parquet(counted_path)
@@ -134,9 +134,12 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
         )
         daily.coalesce(1).write.mode("append").parquet(daily_path)
 
-    writer = orders_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    trig = trigger or {"availableNow": True}
+    counting = orders_stream.writeStream.foreachBatch(step) \
+        .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/counts").trigger(**trig).start()
+    side = partner.where(~on_time).writeStream.format("parquet") \
+        .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/too_late").trigger(**trig).start(late_path)
+    return counting, side
 
 
 def read_daily_gap_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -145,4 +148,5 @@ def read_daily_gap_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_too_late(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/too_late").drop("batch_id")
+    """Rows set aside for arriving after their day's allowance (committed output only)."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/too_late")

@@ -25,4 +25,4 @@ def test_backfill_command(spark, scratch):
     out = os.path.join(scratch, "bf")
     cli.run(["backfill", "--tables", table_root("sf0.001"), "--out", out, "--first", "2024-02-27",
              "--last", "2024-03-02"], spark)
-    assert sorted(os.listdir(out)) == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-02"]
+    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-02"]

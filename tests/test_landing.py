@@ -42,8 +42,8 @@ def test_stopped_run_is_redone_with_its_recorded_range(spark, scratch):
     with open(os.path.join(table, "_landing", "intent", f"{2:010d}.json"), "w") as f:
         json.dump(intent, f)
     partial = src.where((F.unix_micros("loaded_at") > low) & (F.col("created_date") < "2024-01-01")) \
-        .withColumn("landing_run", F.lit(2))
-    partial.write.mode("append").partitionBy("created_date", "landing_run").parquet(table)
+        .withColumn("landing_run", F.lit(2)).withColumn("landing_attempt", F.lit("stopped"))
+    partial.write.mode("append").partitionBy("created_date", "landing_run", "landing_attempt").parquet(table)
     assert landing.read_landed(spark, table).count() < src.count()  # uncommitted rows are not visible
     landing.land_all(src, table)
     assert rows_of(landing.read_landed(spark, table)) == rows_of(src)

@@ -69,8 +69,9 @@ def test_daily_counts_stream(spark, scratch):
     stream = spark.readStream.schema(RAW_ORDER_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
         os.path.join(scratch, "in"))
     out = os.path.join(scratch, "daily")
-    gaps.start_daily_gap_count_stream(stream, pcs, ccs, out, os.path.join(scratch, "ckpt"), token="acme",
-                                      allowance_days=2).awaitTermination()
+    for query in gaps.start_daily_gap_count_stream(stream, pcs, ccs, out, os.path.join(scratch, "ckpt"),
+                                                   token="acme", allowance_days=2):
+        query.awaitTermination()
     daily = rows_of(gaps.read_daily_gap_counts(spark, out))
     # 03-01: orders 1 and 2 counted (4 came too late), 1 is a gap; 03-02: order 3, a gap with an agreement.
     # Order 5 (created 03-05) loaded on 03-09, after its allowance ended on 03-08 00:00: set aside.
