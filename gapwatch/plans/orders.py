@@ -114,7 +114,13 @@ def duplicate_order_rows_at(spark, root):
 
 
 def latest_order_line_state_at(spark, root):
-    return latest_order_line_state(*_t(spark, root, "service_orders"))
+    """Upsert the folder's order rows into a new stored line state and return that state."""
+    from gapwatch.jobs.state import read_line_state, update_line_state
+    from gapwatch.session import scratch_path
+
+    state_root = scratch_path(spark, "line_state")
+    update_line_state(*_t(spark, root, "service_orders"), state_root)
+    return read_line_state(spark, state_root)
 
 
 def order_status_history_at(spark, root):
@@ -122,7 +128,14 @@ def order_status_history_at(spark, root):
 
 
 def order_row_validation_at(spark, root):
-    return order_row_validation(*_t(spark, root, "service_orders"))
+    """Write the flagged rows to a new quarantine table and return that batch."""
+    from gapwatch.jobs.state import quarantine_order_rows
+    from gapwatch.session import scratch_path
+
+    table = scratch_path(spark, "quarantine")
+    batch = quarantine_order_rows(*_t(spark, root, "service_orders"), table)
+    stored = spark.read.parquet(table).where(F.col("quarantine_batch") == batch)
+    return stored.select("order_id", "item_suffix", "customer_id", "created_date", "loaded_at", "reasons")
 
 
 def load_delay_profile_at(spark, root):
