@@ -8,11 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition
-# counts from measured shuffle sizes, and splits skewed join partitions.
+# counts from measured shuffle sizes and splits skewed join partitions; shuffle
+# partitions are sized by bytes (about 256 MB each) rather than by a fixed count,
+# so the same jobs fit executor memory at any scale.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
