@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from gapwatch.functions.dates import in_force
 
 # Row limit under which a probe side is broadcast after counting it. A million
-# narrow key rows is a few tens of megabytes per executor.
+# narrow key rows is a few tens of megabytes per executor. The session setting
+# ``gapwatch.broadcastRowLimit`` overrides it.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` is small enough to broadcast, decided by counting it.
 
     Callers hint the broadcast only when this holds; above the limit the
     join is left to the planner, which shuffles both sides.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("gapwatch.broadcastRowLimit", str(BROADCAST_ROW_LIMIT)))
     return df.count() <= max_rows
 
 

@@ -50,12 +50,17 @@ def test_no_nested_loops_or_python(spark, build):
     plan = _plan(build(spark, table_root("sf0.01")))
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert bad not in plan
-    if build is not metrics.partner_daily_gap_counts_at:
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_partner_matching_runs_on_distinct_call_types(spark):
-    plan = _plan(metrics.partner_daily_gap_counts_at(spark, table_root("sf0.01")))
-    # The only nested-loop join is the call-type x partner-token test on a checked, broadcast partner list.
-    blocks = [b for b in plan.split("\n\n") if b.lstrip().startswith("(") and "BroadcastNestedLoopJoin" in b]
-    assert blocks and all("Contains" in b for b in blocks)
+    from gapwatch.operators.partners import call_type_partners
+    from gapwatch.sources.tables import load_tables
+
+    t = load_tables(spark, table_root("sf0.01"), ("service_orders", "partners"))
+    mapping = call_type_partners(t["service_orders"], t["partners"])
+    # The map is materialized once; later plans read it instead of re-testing tokens.
+    assert "BroadcastNestedLoopJoin" not in _plan(mapping)
+    assert mapping.count() == mapping.distinct().count()
+    calls = t["service_orders"].where("call_type is not null").select("call_type").distinct().count()
+    assert mapping.select("call_type").distinct().count() <= calls

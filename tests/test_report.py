@@ -97,3 +97,13 @@ def test_previous_day_and_in_force_helpers(spark):
     assert 15 not in ids and 16 not in ids and 1 in ids
     in_force = {r.contract_id for r in active_on(pcs, "2024-03-01").collect()}
     assert {103, 104}.issubset(in_force) and 105 not in in_force and 106 not in in_force and 118 not in in_force
+
+
+def test_shuffled_path_above_the_broadcast_limit(spark):
+    orders, pcs, ccs = frames(spark)
+    spark.conf.set("gapwatch.broadcastRowLimit", "0")
+    try:
+        out = report.coverage_gap_report(orders, pcs, ccs, token="acme", run_date=RUN)
+        assert sorted(_summary(out), key=repr) == EXPECTED
+    finally:
+        spark.conf.unset("gapwatch.broadcastRowLimit")
