@@ -46,6 +46,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Stand-in for an edge set: its size and two sums of independent hashes.
+
+    The rounds stop when the edge set no longer changes.
+    """
+    return tuple(edges.select(
+        F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long")), F.sum(F.xxhash64("u", "v") % 1_000_000_007),
+    ).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """Label every node with the least node of its component.
 
@@ -53,17 +63,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     isolated nodes. Returns ``node`` and ``component``.
     """
     shared_dir(edges.sparkSession)
-    nodes = edges.select(F.col(src).alias("n")).unionByName(edges.select(F.col(dst).alias("n"))).distinct()
-    e = _checkpoint(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-                    .distinct())
-    previous = None
+    # The input is computed once: nodes and the first edge set both read this copy.
+    base = _checkpoint(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
+    nodes = base.select(F.col("u").alias("n")).unionByName(base.select(F.col("v").alias("n"))).distinct()
+    e = base.where(F.col("u") != F.col("v"))
+    previous = _signature(e)
     for _round in range(max_rounds):
         e = _checkpoint(_small_star(_large_star(e)).distinct())
-        # The rounds stop when an edge set repeats; its size and two sums of
-        # independent hashes stand for the set.
-        signature = tuple(e.select(
-            F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long")), F.sum(F.xxhash64("u", "v") % 1_000_000_007),
-        ).first())
+        signature = _signature(e)
         if previous == signature:
             break
         previous = signature

@@ -63,7 +63,9 @@ def start_coverage_gap_stream(orders_stream: DataFrame, product_contracts: DataF
             emitted = _stored(spark, sink_path, days)
             if emitted is not None:
                 rows = rows.subtract(emitted.select(*ORDER_COLUMNS))
-            report = attach_coverage(rows, product_contracts, customer_contracts).select(*REPORT_COLUMNS)
+            # A micro-batch is small next to the contract tables: count its key-days
+            # and, below the limit, stream the contracts past a broadcast of them.
+            report = attach_coverage(rows, product_contracts, customer_contracts, small=None).select(*REPORT_COLUMNS)
             _by_month(report).write.mode("append").partitionBy("created_month").parquet(sink_path)
         finally:
             rows.unpersist()
@@ -106,7 +108,7 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
                 stored = _stored(spark, counted_path, _batch_days(rows))
                 if stored is not None:
                     rows = rows.subtract(stored.select(*ORDER_COLUMNS))
-                flagged = coverage_flags(rows, product_contracts, customer_contracts)
+                flagged = coverage_flags(rows, product_contracts, customer_contracts, small=None)
                 _by_month(flagged).write.mode("append").partitionBy("created_month").parquet(counted_path)
         finally:
             rows.unpersist()
