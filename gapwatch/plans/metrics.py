@@ -213,6 +213,53 @@ def approx_lapse_quantiles(orders, product_contracts, token=DEFAULT_TOKEN, accur
     )
 
 
+def gap_reasons(orders, product_contracts, token=DEFAULT_TOKEN) -> DataFrame:
+    """Per created day, the partner's gap rows by the reason they lack coverage.
+
+    Reasons, first match wins: ``missing_key`` (no customer or item),
+    ``contract_without_id`` (a contract in force that day has no id),
+    ``never_contracted`` (the item has no product contract row at all),
+    ``between_contracts`` (one contract ended before the day and another starts
+    after it), ``lapsed`` (the latest contract ended before the day),
+    ``not_yet_started`` (the first contract starts after the day), and
+    ``unusable_contract_rows`` (contract rows exist but none with an id and
+    valid dates around the day). Everything is decided per customer item and
+    day, then counted over distinct partner rows.
+    """
+    keys = ["customer_id", "item_suffix"]
+    gaps = flagged_partner_rows(orders, product_contracts, None, token).where("is_gap") \
+        .select(*keys, "created_date")
+    kd = gaps.where(F.col("customer_id").isNotNull() & F.col("item_suffix").isNotNull()).distinct()
+    from gapwatch.operators.coverage import key_day_events
+
+    null_ids = key_day_events(kd, product_contracts).where((F.col("_kind") == 2) & (F.col("_null_ids") > 0)) \
+        .select(*keys, "created_date", F.lit(True).alias("_null_id"))
+    contracted = product_contracts.where(F.col("customer_id").isNotNull() & F.col("item_suffix").isNotNull()) \
+        .select(*keys).distinct().withColumn("_contracted", F.lit(True))
+    before = latest_ended_before(kd, product_contracts, keys, "created_date").select(
+        *keys, "created_date", F.col("_hit_id").isNotNull().alias("_before"))
+    after = earliest_started_after(kd, product_contracts, keys, "created_date").select(
+        *keys, "created_date", F.col("_hit_id").isNotNull().alias("_after"))
+    info = kd.join(null_ids, keys + ["created_date"], "left").join(contracted, keys, "left") \
+        .join(before, keys + ["created_date"], "left").join(after, keys + ["created_date"], "left")
+    reason = (
+        F.when(F.col("_null_id"), "contract_without_id")
+        .when(F.col("_contracted").isNull(), "never_contracted")
+        .when(F.col("_before") & F.col("_after"), "between_contracts")
+        .when(F.col("_before"), "lapsed")
+        .when(F.col("_after"), "not_yet_started")
+        .otherwise("unusable_contract_rows")
+    )
+    info = info.select(
+        F.col("customer_id").alias("_r_cust"), F.col("item_suffix").alias("_r_item"),
+        F.col("created_date").alias("_r_day"), reason.alias("_reason"))
+    joined = gaps.join(info, (gaps["customer_id"] == info["_r_cust"]) & (gaps["item_suffix"] == info["_r_item"])
+                       & (gaps["created_date"] == info["_r_day"]), "left")
+    final = F.when(F.col("customer_id").isNull() | F.col("item_suffix").isNull(), "missing_key") \
+        .otherwise(F.col("_reason"))
+    return joined.groupBy("created_date", final.alias("reason")).agg(F.count(F.lit(1)).alias("gap_rows"))
+
+
 # Entry points over a folder of tables.
 
 def _t(spark: SparkSession, root: str, *names):
@@ -269,5 +316,9 @@ def pending_contract_orders_at(spark, root, token=DEFAULT_TOKEN):
     return pending_contract_orders(*_t(spark, root, "service_orders", "product_contracts"), token)
 
 
+def gap_reasons_at(spark, root, token=DEFAULT_TOKEN):
+    return gap_reasons(*_t(spark, root, "service_orders", "product_contracts"), token)
+
+
 def approx_lapse_quantiles_at(spark, root, token=DEFAULT_TOKEN):
     return approx_lapse_quantiles(*_t(spark, root, "service_orders", "product_contracts"), token)
