@@ -189,8 +189,8 @@ def _out(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gapwatch-output/{job}"
 
 
-def daily_report_export_at(spark, root, token=DEFAULT_TOKEN, run_date=dt.date(2024, 3, 2)):
-    """Export the day's report and return the stored rows."""
+def daily_report_export_at(spark, root, token=DEFAULT_TOKEN, run_date=None):
+    """Export the report for ``run_date`` (today when None) and return the stored rows."""
     path = export_daily_report(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
                                out_root=_out(spark, "daily_report_export"), token=token, run_date=run_date)
     return read_report(spark, path)
