@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,14 +186,16 @@ def _tables(spark: SparkSession, root: str, *names):
     return [t[n] for n in names]
 
 
-def _out(spark: SparkSession, job: str) -> str:
-    return f"{shared_dir(spark)}/gapwatch-output/{job}"
+def _out(spark: SparkSession, job: str, root: str) -> str:
+    """Output root for a job over the tables in ``root``: one per job and input folder."""
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/gapwatch-output/{job}/{key}"
 
 
 def daily_report_export_at(spark, root, token=DEFAULT_TOKEN, run_date=None):
     """Export the report for ``run_date`` (today when None) and return the stored rows."""
     path = export_daily_report(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
-                               out_root=_out(spark, "daily_report_export"), token=token, run_date=run_date)
+                               out_root=_out(spark, "daily_report_export", root), token=token, run_date=run_date)
     return read_report(spark, path)
 
 
@@ -200,7 +203,7 @@ def report_backfill_at(spark, root, token=DEFAULT_TOKEN, first_day=dt.date(2023,
                        last_day=dt.date(2024, 12, 31)):
     """Store every day of the range and return the stored rows."""
     paths = backfill_reports(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
-                             out_root=_out(spark, f"report_backfill/{token}"), token=token,
+                             out_root=_out(spark, f"report_backfill/{token}", root), token=token,
                              first_day=first_day, last_day=last_day)
     return read_report(spark, paths)
 
@@ -209,7 +212,7 @@ def partner_reports_all_at(spark, root, run_date=dt.date(2024, 3, 2)):
     """Store one report folder per partner for the day and return the stored rows."""
     path = export_partner_reports(
         *_tables(spark, root, "service_orders", "product_contracts", "customer_contracts", "partners"),
-        out_root=_out(spark, "partner_reports_all"), run_date=run_date)
+        out_root=_out(spark, "partner_reports_all", root), run_date=run_date)
     stored = spark.read.schema("partner_id int, " + REPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
     return stored.select("partner_id", *REPORT_COLUMNS)
 
@@ -218,7 +221,7 @@ def late_order_catchup_at(spark, root, token=DEFAULT_TOKEN, run_date=dt.date(202
     """Store the catch-up rows in one folder for the catch-up run date and return them."""
     rows = late_order_rows(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
                            token=token, run_date=run_date, hour=hour)
-    path = write_dated(rows, _out(spark, "late_order_catchup"), _day(run_date).isoformat())
+    path = write_dated(rows, _out(spark, "late_order_catchup", root), _day(run_date).isoformat())
     return read_report(spark, path)
 
 

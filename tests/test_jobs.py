@@ -143,3 +143,13 @@ def test_audit_sample_is_reproducible_subset(spark):
         n = r["count"]
         sd = (n * 0.1 * 0.9) ** 0.5
         assert abs(by_month_s.get(r.m, 0) - 0.1 * n) <= 4 * sd + 1e-9
+
+
+def test_backfill_entry_point_keeps_table_folders_apart(spark):
+    from conftest import table_root
+
+    a = jobs.report_backfill_at(spark, table_root("sf0.001"), first_day=dt.date(2024, 2, 28),
+                                last_day=dt.date(2024, 3, 2))
+    b = jobs.report_backfill_at(spark, table_root("sf0.01"), first_day=dt.date(2024, 2, 28),
+                                last_day=dt.date(2024, 3, 2))
+    assert a.count() < b.count()
