@@ -96,7 +96,7 @@ def daily_distinct_in_force(periods: DataFrame, id_col: str, first_day, last_day
     # greatest/least skip NULLs, so NULL bounds are dropped before clipping.
     clipped = valid_periods(periods, [id_col, "start_date", "end_date"]).select(
         id_col, F.greatest("start_date", first).alias("start_date"), F.least("end_date", last).alias("end_date")
-    ).where(F.col("start_date") <= F.col("end_date"))
+    ).where(F.col("start_date") <= F.col("end_date")).distinct()
     merged = merge_periods(clipped, [id_col], tolerance=1)
     events = merged.select(F.explode(F.array(
         F.struct(F.col("island_start").alias("day"), F.lit(1).alias("delta")),

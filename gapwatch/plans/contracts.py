@@ -24,7 +24,8 @@ KEYS = ["customer_id", "item_suffix"]
 
 
 def _valid_product(product_contracts: DataFrame) -> DataFrame:
-    return valid_periods(product_contracts.select(*PRODUCT_CONTRACT_COLUMNS), PRODUCT_CONTRACT_COLUMNS)
+    """Product contract rows usable as periods, repeated rows folded (map-side) before any sweep."""
+    return valid_periods(product_contracts.select(*PRODUCT_CONTRACT_COLUMNS), PRODUCT_CONTRACT_COLUMNS).distinct()
 
 
 def coverage_islands(product_contracts: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def coverage_holes(product_contracts: DataFrame) -> DataFrame:
 
 def overlapping_product_contracts(product_contracts: DataFrame, bucket_days: int = 64) -> DataFrame:
     """Pairs of distinct product contract rows of one item whose periods share a day."""
-    rows = _valid_product(product_contracts).distinct()
+    rows = _valid_product(product_contracts)
     pairs = overlapping_pairs(rows, KEYS, "contract_id", bucket_days=bucket_days)
     return pairs.select(
         *KEYS, F.col("id_a").alias("contract_id_a"), F.col("id_b").alias("contract_id_b"),
@@ -49,7 +50,7 @@ def overlapping_product_contracts(product_contracts: DataFrame, bucket_days: int
 
 def renewal_lag(product_contracts: DataFrame) -> DataFrame:
     """Days between each product contract and the previous one of its item (negative: overlap)."""
-    rows = _valid_product(product_contracts).distinct()
+    rows = _valid_product(product_contracts)
     w = Window.partitionBy(*KEYS).orderBy("start_date", "contract_id", "end_date")
     return (
         rows.withColumn("prev_contract_id", F.lag("contract_id").over(w))
