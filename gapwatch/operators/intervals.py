@@ -1,8 +1,8 @@
 """Interval sweeps over validity periods, per key.
 
-Periods of one key are sorted by start and swept with running windows, so
-merging, gap finding and chaining never pair a period with every other
-period of its key.
+Merging and chaining run on per-day event sums, so a key's sorted sweep is
+bounded by its calendar span rather than by how many periods it holds, and
+no period is paired with every other period of its key.
 """
 
 from __future__ import annotations
@@ -19,29 +19,57 @@ def valid_periods(df: DataFrame, columns: list[str], start: str = "start_date",
     return df.where(cond)
 
 
+def _island_bounds(df: DataFrame, keys: list[str], start: str, end: str, tolerance: int) -> DataFrame:
+    """Islands per key from summed day events: ``keys``, ``island_start``, ``island_end``.
+
+    Each period adds +1 on its first day and -1 ``tolerance`` days after its
+    last day. Events are summed per key and day before anything is sorted
+    (a partial aggregation), so a key's sweep sees at most one row per
+    calendar day however many periods it has. An island opens where the
+    running count leaves zero and closes where it returns to zero.
+    """
+    events = df.select(*keys, F.col(start).alias("_d"), F.lit(1).alias("_delta")).unionByName(
+        df.select(*keys, F.date_add(F.col(end), tolerance).alias("_d"), F.lit(-1).alias("_delta")))
+    per_day = events.groupBy(*keys, "_d").agg(F.sum("_delta").alias("_delta"))
+    order = Window.partitionBy(*keys).orderBy("_d")
+    running = per_day.withColumn("_open", F.sum("_delta").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    running = running.withColumn("_before", F.coalesce(F.lag("_open").over(order), F.lit(0)))
+    bounds = running.where(((F.col("_before") == 0) & (F.col("_open") > 0)) | ((F.col("_before") > 0) & (F.col("_open") == 0)))
+    # Openings and closings alternate along a key: each opening's next boundary closes it.
+    paired = bounds.withColumn("_close", F.lead("_d").over(order)).where(F.col("_open") > 0)
+    return paired.select(*keys, F.col("_d").alias("island_start"),
+                         F.date_sub(F.col("_close"), tolerance).alias("island_end"))
+
+
 def island_numbers(df: DataFrame, keys: list[str], start: str = "start_date", end: str = "end_date",
                    tolerance: int = 1, name: str = "island") -> DataFrame:
-    """Number the islands of each key: periods joined when the next start is at most
-    ``tolerance`` days after the latest end so far (1 merges touching periods,
-    0 only overlapping ones). Adds an integer column ``name``, 1-based per key.
+    """Tag each period with the island of its key it belongs to.
+
+    Periods join when the next start is at most ``tolerance`` days after the
+    latest end so far (1 merges touching periods). Adds the column ``name``
+    holding the island's first day, which identifies the island within its
+    key. Periods meet their islands in a range join on the key, which adaptive
+    execution can split when one key holds many periods.
     """
-    order = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max(end).over(before)
-    opens = F.when(prev_end.isNull() | (F.col(start) > F.date_add(prev_end, tolerance)), 1).otherwise(0)
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_opens", opens).withColumn(name, F.sum("_opens").over(running).cast("int")).drop("_opens")
+    islands = _island_bounds(df, keys, start, end, tolerance)
+    isl = islands.select(*[F.col(k).alias(f"_i_{k}") for k in keys], "island_start", "island_end")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (df[k] == isl[f"_i_{k}"])
+    cond = cond & (df[start] >= isl["island_start"]) & (df[start] <= isl["island_end"])
+    return df.join(isl, cond, "inner").select(df["*"], F.col("island_start").alias(name))
 
 
 def merge_periods(df: DataFrame, keys: list[str], start: str = "start_date", end: str = "end_date",
                   tolerance: int = 1, id_col: str | None = None) -> DataFrame:
     """Maximal islands per key: ``keys``, ``island_start``, ``island_end`` and, given
     ``id_col``, the number of distinct ids whose periods lie in the island."""
-    numbered = island_numbers(df, keys, start, end, tolerance, "_island")
-    aggs = [F.min(start).alias("island_start"), F.max(end).alias("island_end")]
-    if id_col:
-        aggs.append(F.countDistinct(id_col).alias("contracts"))
-    return numbered.groupBy(*keys, "_island").agg(*aggs).drop("_island")
+    if not id_col:
+        return _island_bounds(df, keys, start, end, tolerance)
+    tagged = island_numbers(df, keys, start, end, tolerance, "_island")
+    return tagged.groupBy(*keys, "_island").agg(
+        F.min(start).alias("island_start"), F.max(end).alias("island_end"), F.countDistinct(id_col).alias("contracts"),
+    ).drop("_island")
 
 
 def holes_between(islands: DataFrame, keys: list[str]) -> DataFrame:
