@@ -1,8 +1,10 @@
 """As-of lookups: the nearest contract before or after each probe day.
 
-Probes and contracts of one key are merged into a single sorted stream and
-the answer is carried along it with a running window, so no probe is paired
-with every contract of its key.
+Contracts are first reduced to one candidate per key and day (the smallest id
+ending, or starting, that day) by a partial aggregation. Probes and those
+candidates of one key are then merged into a single sorted stream and the
+answer is carried along it with a running window: the sweep is bounded by the
+key's calendar span, and no probe is paired with every contract of its key.
 """
 
 from __future__ import annotations
@@ -26,10 +28,9 @@ def latest_ended_before(probes: DataFrame, contracts: DataFrame, keys: list[str]
     non-NULL id and end date. Output: probe columns plus ``_hit_id`` and
     ``_hit_date`` (NULL when no contract qualifies).
     """
-    c = _with_keys(contracts, keys).where(F.col("contract_id").isNotNull() & F.col("end_date").isNotNull()).select(
-        *keys, F.col("end_date").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("contract_id").alias("_cid"), F.lit(None).cast("date").alias(day),
-    )
+    c = _with_keys(contracts, keys).where(F.col("contract_id").isNotNull() & F.col("end_date").isNotNull()) \
+        .groupBy(*keys, F.col("end_date").alias("_t")).agg(F.min("contract_id").alias("_cid")).select(
+            *keys, "_t", F.lit(0).alias("_kind"), "_cid", F.lit(None).cast("date").alias(day))
     p = probes.select(*keys, F.col(day).alias("_t"), F.lit(1).alias("_kind"),
                       F.lit(None).cast("bigint").alias("_cid"), F.col(day))
     # At equal dates probes sort first, so a contract ending on the probe day is
@@ -48,10 +49,9 @@ def earliest_started_after(probes: DataFrame, contracts: DataFrame, keys: list[s
     Ties on the start date go to the smallest ``contract_id``. Output as in
     :func:`latest_ended_before`.
     """
-    c = _with_keys(contracts, keys).where(F.col("contract_id").isNotNull() & F.col("start_date").isNotNull()).select(
-        *keys, F.col("start_date").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("contract_id").alias("_cid"), F.lit(None).cast("date").alias(day),
-    )
+    c = _with_keys(contracts, keys).where(F.col("contract_id").isNotNull() & F.col("start_date").isNotNull()) \
+        .groupBy(*keys, F.col("start_date").alias("_t")).agg(F.min("contract_id").alias("_cid")).select(
+            *keys, "_t", F.lit(0).alias("_kind"), "_cid", F.lit(None).cast("date").alias(day))
     p = probes.select(*keys, F.col(day).alias("_t"), F.lit(1).alias("_kind"),
                       F.lit(None).cast("bigint").alias("_cid"), F.col(day))
     # At equal dates contracts sort first, so a contract starting on the probe
