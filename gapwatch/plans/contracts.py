@@ -49,15 +49,28 @@ def overlapping_product_contracts(product_contracts: DataFrame, bucket_days: int
 
 
 def renewal_lag(product_contracts: DataFrame) -> DataFrame:
-    """Days between each product contract and the previous one of its item (negative: overlap)."""
+    """Days between each product contract and the previous one of its item (negative: overlap).
+
+    Rows are ordered by start date, then contract id, then end date. The
+    predecessor is found in two bounded steps instead of one window over all
+    rows of an item: within each (item, start day) the rows are ordered by id
+    and end; the first row of a day takes the last row of the item's previous
+    start day from a per-day table holding one row per item and day.
+    """
     rows = _valid_product(product_contracts)
-    w = Window.partitionBy(*KEYS).orderBy("start_date", "contract_id", "end_date")
+    same_day = Window.partitionBy(*KEYS, "start_date").orderBy("contract_id", "end_date")
+    local = rows.withColumn("_prev", F.lag(F.struct("contract_id", "end_date")).over(same_day))
+    last_of_day = rows.groupBy(*KEYS, "start_date").agg(F.max(F.struct("contract_id", "end_date")).alias("_last"))
+    by_day = Window.partitionBy(*KEYS).orderBy("start_date")
+    carried = last_of_day.select(*KEYS, "start_date", F.lag("_last").over(by_day).alias("_carry"))
+    joined = local.join(carried, KEYS + ["start_date"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return (
-        rows.withColumn("prev_contract_id", F.lag("contract_id").over(w))
-        .withColumn("prev_end_date", F.lag("end_date").over(w))
-        .where(F.col("prev_end_date").isNotNull())
-        .select(*KEYS, "contract_id", "start_date", "prev_contract_id", "prev_end_date",
-                (F.datediff("start_date", "prev_end_date") - 1).alias("lag_days"))
+        joined.withColumn("_p", prev)
+        .where(F.col("_p").isNotNull())
+        .select(*KEYS, "contract_id", "start_date", F.col("_p.contract_id").alias("prev_contract_id"),
+                F.col("_p.end_date").alias("prev_end_date"),
+                (F.datediff("start_date", F.col("_p.end_date")) - 1).alias("lag_days"))
     )
 
 

@@ -133,3 +133,22 @@ def test_daily_in_force_counts_ids_once(spark):
         (D(2024, 1, 1), 2, 0), (D(2024, 1, 2), 1, 0), (D(2024, 1, 3), 1, 0),
         (D(2024, 1, 4), 1, 1), (D(2024, 1, 5), 1, 1), (D(2024, 1, 6), 0, 1),
     ]
+
+
+def test_renewal_lag_orders_by_start_then_id_then_end(spark):
+    rows = [
+        (1, 1, 30, D(2024, 1, 1), D(2024, 1, 31)),
+        (1, 1, 20, D(2024, 2, 1), D(2024, 2, 10)),   # same start day as the next two: ordered by id, then end
+        (1, 1, 25, D(2024, 2, 1), D(2024, 2, 5)),
+        (1, 1, 25, D(2024, 2, 1), D(2024, 2, 20)),
+        (1, 1, 10, D(2024, 3, 1), D(2024, 3, 31)),   # takes the last row of the previous start day
+        (1, 1, 10, D(2024, 3, 1), D(2024, 3, 31)),   # repeated row: counted once
+        (2, 1, 5, D(2024, 1, 1), D(2023, 1, 1)),     # inverted: ignored
+    ]
+    got = rows_of(contracts.renewal_lag(spark.createDataFrame(rows, PC)))
+    assert got == sorted([
+        (1, 1, 20, D(2024, 2, 1), 30, D(2024, 1, 31), 0),
+        (1, 1, 25, D(2024, 2, 1), 20, D(2024, 2, 10), -10),
+        (1, 1, 25, D(2024, 2, 1), 25, D(2024, 2, 5), -5),
+        (1, 1, 10, D(2024, 3, 1), 25, D(2024, 2, 20), 9),
+    ], key=repr)
