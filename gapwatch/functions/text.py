@@ -23,4 +23,4 @@ def contains_ci(col: str | Column, token: str | Column) -> Column:
 
 def normalized_brand(col: str | Column = "brand") -> Column:
     """Brand compared after trimming white space and upper-casing; NULL stays NULL."""
-    return F.upper(F.trim(_col(col)))
+    return F.upper(F.regexp_replace(_col(col), r"^\s+|\s+$", ""))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.schema import RAW_ORDER_COLUMNS
@@ -47,6 +47,11 @@ def _runs(spark: SparkSession, table: str, kind: str) -> dict[int, dict]:
     return out
 
 
+def _instant(micros: int) -> Column:
+    """A load-time bound as a literal, which Parquet scans can use to skip data."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def land_increment(source: DataFrame, table: str) -> dict | None:
     """Land the next increment of ``source`` into ``table``; returns the run record or None when caught up."""
     spark = source.sparkSession
@@ -58,17 +63,16 @@ def land_increment(source: DataFrame, table: str) -> dict | None:
     else:
         run = max(commits, default=0) + 1
         low = commits[max(commits)]["high"] if commits else None
-        newer = source if low is None else source.where(F.unix_micros("loaded_at") > F.lit(low))
+        newer = source if low is None else source.where(F.col("loaded_at") > _instant(low))
         high = newer.select(F.unix_micros(F.max("loaded_at"))).first()[0]
         if high is None:
             return None
         record = {"run": run, "low": low, "high": int(high)}
         files.write_text(spark, _log(table, "intent", run), json.dumps(record))
     attempt = uuid.uuid4().hex
-    micros = F.unix_micros("loaded_at")
-    rows = source.where(micros <= F.lit(record["high"]))
+    rows = source.where(F.col("loaded_at") <= _instant(record["high"]))
     if record["low"] is not None:
-        rows = rows.where(micros > F.lit(record["low"]))
+        rows = rows.where(F.col("loaded_at") > _instant(record["low"]))
     # Rebalance by day: adaptive execution splits a heavy day over several
     # tasks and packs light days together, so each day gets few, large files.
     rows = rows.select(*RAW_ORDER_COLUMNS).withColumn("landing_run", F.lit(run)) \
@@ -83,12 +87,12 @@ def land_increment(source: DataFrame, table: str) -> dict | None:
     return committed
 
 
-def land_all(source: DataFrame, table: str, max_runs: int = 1000) -> int:
+def land_all(source: DataFrame, table: str) -> int:
     """Run :func:`land_increment` until caught up; returns the number of runs."""
-    for n in range(max_runs):
-        if land_increment(source, table) is None:
-            return n
-    raise RuntimeError("landing did not catch up")
+    runs = 0
+    while land_increment(source, table) is not None:
+        runs += 1
+    return runs
 
 
 def validation_counts(rows: DataFrame) -> DataFrame:

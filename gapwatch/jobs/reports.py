@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +13,11 @@ from gapwatch.functions.text import contains_ci
 from gapwatch.operators.coverage import attach_coverage, contracts_in_force_between, distinct_order_rows
 from gapwatch.operators.partners import call_type_partners
 from gapwatch.plans.report import coverage_gap_report, coverage_gap_report_for_days
-from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS
-from gapwatch.session import shared_dir
+from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from gapwatch.session import scratch_path, shared_dir
 from gapwatch.sinks import files
 from gapwatch.sinks.csv import CSV_OPTIONS, read_csv, write_dated
 
-REPORT_SCHEMA = (
-    "customer_id bigint, item_suffix int, order_agreement_suffix int, service_unit string, order_id bigint, "
-    "plan_code string, plan_purchase_date date, plan_start_date date, plan_expiry_date date, "
-    "origin_party_id string, combined_party_id string, merchandise_code string, call_type string, "
-    "origin_code string, created_date date, created_unit string, created_by string, status_code string, "
-    "status_date date, provider_code string, model_no string, serial_no string, brand string, "
-    "scheduled_date date, product_contract_id bigint, product_start_date date, product_end_date date, "
-    "contract_customer_id bigint, min_agreement_suffix int"
-)
 HEADER = ",".join(REPORT_COLUMNS) + "\n"
 
 
@@ -122,16 +112,20 @@ def export_partner_reports(orders, product_contracts, customer_contracts, partne
     The day is written to a fresh staging folder and swapped in; a previous
     version of the day is moved to ``<out_root>/_replaced``, not deleted.
     """
-    spark = orders.sparkSession
-    run = _day(run_date)
+    rows = partner_reports(orders, product_contracts, customer_contracts, partners, run_date)
+    return store_partner_reports(rows, partners, out_root, run_date)
+
+
+def store_partner_reports(rows: DataFrame, partners: DataFrame, out_root: str, run_date=dt.date(2024, 3, 2)) -> str:
+    """Store computed rows of :func:`partner_reports` as described for :func:`export_partner_reports`."""
+    spark = rows.sparkSession
     root = out_root.rstrip("/")
-    day = (run - dt.timedelta(days=1)).isoformat()
+    day = (_day(run_date) - dt.timedelta(days=1)).isoformat()
     tag = uuid.uuid4().hex
     staging = f"{root}/_staging/{day}-{tag}"
-    rows = partner_reports(orders, product_contracts, customer_contracts, partners, run)
     rows.write.partitionBy("partner_id").options(**CSV_OPTIONS).csv(staging)
     present = set(files.list_dirs(spark, staging))
-    # The partner list is a small dimension table (its size is checked when matching).
+    # One header-only file per partner without rows; the list has as many rows as folders here.
     for (pid,) in partners.select("partner_id").distinct().collect():
         if f"partner_id={pid}" not in present:
             files.write_text(spark, f"{staging}/partner_id={pid}/part-00000-header.csv", HEADER)
@@ -186,43 +180,48 @@ def _tables(spark: SparkSession, root: str, *names):
     return [t[n] for n in names]
 
 
-def _out(spark: SparkSession, job: str, root: str) -> str:
-    """Output root for a job over the tables in ``root``: one per job and input folder."""
-    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/gapwatch-output/{job}/{key}"
+def _out(spark: SparkSession, job: str) -> str:
+    """A new output root for one call of a job, so that no earlier call's days are taken for done."""
+    return f"{shared_dir(spark)}/gapwatch-output/{job}/{uuid.uuid4().hex}"
+
+
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once. CSV can't tell empty text from NULL, so callers get these rows, not those of the CSV copy."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def daily_report_export_at(spark, root, token=DEFAULT_TOKEN, run_date=None):
-    """Export the report for ``run_date`` (today when None) and return the stored rows."""
-    path = export_daily_report(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
-                               out_root=_out(spark, "daily_report_export", root), token=token, run_date=run_date)
-    return read_report(spark, path)
+def daily_report_export_at(spark, root, token=DEFAULT_TOKEN, run_date=dt.date(2024, 3, 2)):
+    """Store the report for ``run_date`` and return its rows."""
+    tables = _tables(spark, root, "service_orders", "product_contracts", "customer_contracts")
+    rows = _kept(coverage_gap_report(*tables, token, run_date), "daily-report")
+    write_dated(rows, _out(spark, "daily_report_export"), (_day(run_date) - dt.timedelta(days=1)).isoformat())
+    return rows
 
 
 def report_backfill_at(spark, root, token=DEFAULT_TOKEN, first_day=dt.date(2023, 1, 1),
                        last_day=dt.date(2024, 12, 31)):
-    """Store every day of the range and return the stored rows."""
-    paths = backfill_reports(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
-                             out_root=_out(spark, f"report_backfill/{token}", root), token=token,
-                             first_day=first_day, last_day=last_day)
-    return read_report(spark, paths)
+    """Store every day of the range and return the rows of all days."""
+    tables = _tables(spark, root, "service_orders", "product_contracts", "customer_contracts")
+    backfill_reports(*tables, out_root=_out(spark, "report_backfill"), token=token, first_day=first_day, last_day=last_day)
+    return coverage_gap_report_for_days(*tables, token, first_day, last_day)
 
 
 def partner_reports_all_at(spark, root, run_date=dt.date(2024, 3, 2)):
-    """Store one report folder per partner for the day and return the stored rows."""
-    path = export_partner_reports(
-        *_tables(spark, root, "service_orders", "product_contracts", "customer_contracts", "partners"),
-        out_root=_out(spark, "partner_reports_all", root), run_date=run_date)
-    stored = spark.read.schema("partner_id int, " + REPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
-    return stored.select("partner_id", *REPORT_COLUMNS)
+    """Store one report folder per partner for the day and return all rows."""
+    *tables, partners = _tables(spark, root, "service_orders", "product_contracts", "customer_contracts", "partners")
+    rows = _kept(partner_reports(*tables, partners, run_date), "partner-reports")
+    store_partner_reports(rows, partners, _out(spark, "partner_reports_all"), run_date)
+    return rows
 
 
 def late_order_catchup_at(spark, root, token=DEFAULT_TOKEN, run_date=dt.date(2025, 1, 10), hour=6):
     """Store the catch-up rows in one folder for the catch-up run date and return them."""
-    rows = late_order_rows(*_tables(spark, root, "service_orders", "product_contracts", "customer_contracts"),
-                           token=token, run_date=run_date, hour=hour)
-    path = write_dated(rows, _out(spark, "late_order_catchup", root), _day(run_date).isoformat())
-    return read_report(spark, path)
+    tables = _tables(spark, root, "service_orders", "product_contracts", "customer_contracts")
+    rows = _kept(late_order_rows(*tables, token=token, run_date=run_date, hour=hour), "late-orders")
+    write_dated(rows, _out(spark, "late_order_catchup"), _day(run_date).isoformat())
+    return rows
 
 
 def audit_sample_gap_rows_at(spark, root, token=DEFAULT_TOKEN, fraction=0.02, seed=17):

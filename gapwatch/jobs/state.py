@@ -43,11 +43,19 @@ def update_line_state(increment: DataFrame, root: str) -> int:
     The merge keeps, per order line, the latest delivery (later load, then
     later status date, then greater status code) and adds up delivery counts,
     so applying the table in increments ends with the same state as one run.
+    Increments follow each other in load time: the commit notes the latest load
+    time applied, and rows up to it are skipped, so a repeated call adds nothing.
     """
     spark = increment.sparkSession
     root = root.rstrip("/")
     version = current_state_version(spark, root)
     state = read_line_state(spark, root)
+    mark = None if version is None else files.read_text(spark, f"{root}/_commits/v={version}.done")
+    if mark:
+        increment = increment.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(mark))))
+    latest = increment.select(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if latest is None and version is not None:
+        return version
     merged = line_states(increment) if state is None else merge_line_states(state, increment)
     new = 1 if version is None else version + 1
     path = f"{root}/v={new}"
@@ -58,7 +66,7 @@ def update_line_state(increment: DataFrame, root: str) -> int:
     if path != f"{root}/v={new}":
         files.rename(spark, f"{root}/v={new}", f"{root}/_abandoned/v={new}-{uuid.uuid4().hex}")
         files.rename(spark, path, f"{root}/v={new}")
-    files.write_text(spark, f"{root}/_commits/v={new}.done", "")
+    files.write_text(spark, f"{root}/_commits/v={new}.done", str(latest or ""))
     return new
 
 

@@ -56,7 +56,7 @@ def _signature(edges: DataFrame) -> tuple:
     ).first())
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the least node of its component.
 
     ``edges`` holds ``src`` and ``dst`` of one orderable type; self-loops mark
@@ -68,14 +68,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = base.select(F.col("u").alias("n")).unionByName(base.select(F.col("v").alias("n"))).distinct()
     e = base.where(F.col("u") != F.col("v"))
     previous = _signature(e)
-    for _round in range(max_rounds):
+    while True:
         e = _checkpoint(_small_star(_large_star(e)).distinct())
         signature = _signature(e)
         if previous == signature:
             break
         previous = signature
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its least node.
     labels = e.groupBy("u").agg(F.min("v").alias("c"))
     out = nodes.join(labels, nodes["n"] == labels["u"], "left")

@@ -5,45 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.text import contains_ci
+from gapwatch.operators.joins import fits_broadcast
 from gapwatch.session import shared_dir
 
-# Partner lists are small dimension tables; above this many rows the literal
-# substring test falls back to a shuffled join on call-type substrings.
-PARTNER_BROADCAST_LIMIT = 10_000
-
-
 def call_type_partners(orders: DataFrame, partners: DataFrame) -> DataFrame:
     """Distinct (call_type, partner_id) pairs where the call type mentions the partner token.
 
-    Matching is literal and case-insensitive. The test runs once per distinct
-    call type, not once per order row: call types repeat across millions of
-    rows, so the distinct values are few. The partner list is broadcast after
-    its size is checked; a longer list is matched by an equi-join of upper-cased
-    call-type substrings against tokens, one substring per token length.
+    Matching is literal and case-insensitive, and runs once per distinct call
+    type: its upper-cased substrings of the tokens' lengths are joined with the
+    tokens. The pairs are written once, as callers use them more than once, and
+    marked for broadcast if their count allows it.
     """
+    tokens = partners.where(F.col("token").isNotNull()).select(
+        "partner_id", F.upper("token").alias("_key"), F.length(F.upper("token")).alias("_len"))
+    # At most one value per possible length of a call type.
+    lengths = [r[0] for r in tokens.select("_len").distinct().collect()]
     call_types = orders.where(F.col("call_type").isNotNull()).select("call_type").distinct()
-    p = partners.select("partner_id", F.col("token").alias("_token")).where(F.col("_token").isNotNull())
-    if p.count() <= PARTNER_BROADCAST_LIMIT:
-        pairs = call_types.join(F.broadcast(p), contains_ci(F.col("call_type"), F.col("_token")), "inner")
-        mapping = pairs.select("call_type", "partner_id")
-    else:
-        mapping = _substring_match(call_types, p)
-    # Callers use the map more than once (to select rows, then to tag them);
-    # writing it to the checkpoint folder computes it once and cuts its lineage.
+    texts = call_types.select("call_type", F.upper("call_type").alias("_up"), F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("_len"))
+    last = F.length("_up") - F.col("_len") + 1
+    grams = texts.where(last >= 1).select(
+        "call_type", "_len", F.explode(F.transform(F.sequence(F.lit(1), last), lambda at: F.substring("_up", at, F.col("_len")))).alias("_key")).distinct()
+    pairs = grams.join(tokens, ["_len", "_key"]).select("call_type", "partner_id").distinct()
     shared_dir(orders.sparkSession)
-    return mapping.checkpoint(eager=True)
-
-
-def _substring_match(call_types: DataFrame, partners: DataFrame) -> DataFrame:
-    """Exact substring matching as an equi-join, for partner lists too long to broadcast."""
-    tokens = partners.select("partner_id", F.upper("_token").alias("_key"), F.length(F.upper("_token")).alias("_len"))
-    lengths = tokens.select("_len").distinct()
-    up = call_types.select("call_type", F.upper("call_type").alias("_up"))
-    grams = (
-        up.join(lengths, F.length("_up") >= F.col("_len"), "inner")
-        .select("call_type", "_len", F.explode(F.sequence(F.lit(1), F.length("_up") - F.col("_len") + 1)).alias("_pos"), "_up")
-        .select("call_type", "_len", F.expr("substring(_up, _pos, _len)").alias("_key"))
-        .distinct()
-    )
-    return grams.join(tokens, ["_len", "_key"], "inner").select("call_type", "partner_id").distinct()
+    pairs = pairs.checkpoint(eager=True)
+    return F.broadcast(pairs) if fits_broadcast(pairs) else pairs

@@ -17,42 +17,38 @@ from gapwatch.sources.query import read_query
 from gapwatch.sources.tables import register_tables
 
 REPORT_STATEMENT = """
-SELECT customer_id, item_suffix, order_agreement_suffix, service_unit, order_id, plan_code,
-       plan_purchase_date, plan_start_date, plan_expiry_date, origin_party_id, combined_party_id,
-       merchandise_code, call_type, origin_code, created_date, created_unit, created_by, status_code,
-       status_date, provider_code, model_no, serial_no, brand, scheduled_date,
-       product_contract_id, product_start_date, product_end_date, contract_customer_id,
-       min(agreement_suffix) AS min_agreement_suffix
-FROM (
-    SELECT j1.*, cc.customer_id AS contract_customer_id, cc.agreement_suffix
-    FROM (
-        SELECT o.*, p.contract_id AS product_contract_id, p.start_date AS product_start_date,
-               p.end_date AS product_end_date
-        FROM (
-            SELECT customer_id, item_suffix, order_agreement_suffix, service_unit, order_id, plan_code,
-                   plan_purchase_date, plan_start_date, plan_expiry_date, origin_party_id,
-                   combined_party_id, merchandise_code, call_type, origin_code, created_date,
-                   created_unit, created_by, status_code, status_date, provider_code,
-                   item_model_no AS model_no, item_serial_no AS serial_no, brand, scheduled_date
-            FROM service_orders
-            WHERE created_date = :day
-              AND contains(upper(call_type), upper(:token))
-        ) o
-        LEFT JOIN (
-            SELECT * FROM product_contracts WHERE start_date <= :day AND end_date >= :day
-        ) p
-          ON p.customer_id = o.customer_id AND p.item_suffix = o.item_suffix
-         AND o.created_date BETWEEN p.start_date AND p.end_date
-    ) j1
-    LEFT JOIN (
-        SELECT * FROM customer_contracts WHERE start_date <= :day AND end_date >= :day
-    ) cc
-      ON cc.customer_id = j1.customer_id
-     AND j1.created_date BETWEEN cc.start_date AND cc.end_date
-     AND j1.product_contract_id IS NULL
-) j2
-WHERE product_contract_id IS NULL
-GROUP BY ALL
+WITH todays AS (
+    SELECT DISTINCT
+           customer_id, item_suffix, order_agreement_suffix, service_unit, order_id, plan_code, plan_purchase_date,
+           plan_start_date, plan_expiry_date, origin_party_id, combined_party_id, merchandise_code, call_type,
+           origin_code, created_date, created_unit, created_by, status_code, status_date, provider_code,
+           item_model_no AS model_no, item_serial_no AS serial_no, brand, scheduled_date
+    FROM service_orders
+    WHERE created_date = :day AND contains(upper(call_type), upper(:token))
+),
+valid AS (
+    SELECT customer_id, item_suffix, contract_id, start_date, end_date
+    FROM product_contracts
+    WHERE :day BETWEEN start_date AND end_date
+),
+holders AS (
+    SELECT customer_id AS contract_customer_id, min(agreement_suffix) AS min_agreement_suffix
+    FROM customer_contracts
+    WHERE :day BETWEEN start_date AND end_date
+    GROUP BY customer_id
+),
+uncovered AS (
+    SELECT t.*, CAST(NULL AS BIGINT) AS product_contract_id,
+           CAST(NULL AS DATE) AS product_start_date, CAST(NULL AS DATE) AS product_end_date
+    FROM todays t
+    WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.customer_id = t.customer_id AND v.item_suffix = t.item_suffix)
+    UNION ALL
+    SELECT t.*, v.contract_id, v.start_date, v.end_date
+    FROM todays t
+    JOIN (SELECT DISTINCT * FROM valid WHERE contract_id IS NULL) v USING (customer_id, item_suffix)
+)
+SELECT u.*, h.contract_customer_id, h.min_agreement_suffix
+FROM uncovered u LEFT JOIN holders h ON h.contract_customer_id = u.customer_id
 """
 
 

@@ -10,25 +10,34 @@ nothing, so a restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.dates import utc_instant_before
 from gapwatch.functions.text import contains_ci
 from gapwatch.operators.coverage import attach_coverage, coverage_flags, distinct_order_rows
-from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS
+from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from gapwatch.sinks import files
 
 
-def _stored(spark: SparkSession, path: str, days: list) -> DataFrame | None:
-    """Rows of a month-partitioned output table for the given days (None when empty).
+ORDER_SCHEMA = REPORT_SCHEMA.split(", product_contract_id")[0]
+FLAGGED_SCHEMA = ORDER_SCHEMA + ", is_gap boolean, has_agreement boolean"
+DAILY_SCHEMA = "created_date date, partner_rows bigint, gap_rows bigint, customer_rows bigint"
+
+
+def _stored(spark: SparkSession, path: str, days: list, schema: str) -> DataFrame | None:
+    """Rows of a month-partitioned output table for the given days (None when it does not exist).
+
+    The schema is given, because a folder may hold no data file yet.
 
     The month filter prunes partitions; the day filter uses Parquet statistics.
     """
     if not files.exists(spark, path):
         return None
     months = sorted({d.replace(day=1) for d in days})
-    return spark.read.parquet(path).where(F.col("created_month").isin(months) & F.col("created_date").isin(days))
+    return spark.read.schema(f"{schema}, created_month date").parquet(path).where(F.col("created_month").isin(months) & F.col("created_date").isin(days))
 
 
 def _by_month(df: DataFrame) -> DataFrame:
@@ -36,6 +45,12 @@ def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumn("created_month", F.trunc("created_date", "month")).hint("rebalance", "created_month")
 
 
+def _final_day(latest_load: int, allowance_days: int) -> dt.date:
+    """The last created day whose allowance has passed at a load time in epoch microseconds."""
+    day = dt.datetime.fromtimestamp(latest_load // 1_000_000, dt.timezone.utc).date()
+    return day - dt.timedelta(days=1 + allowance_days)
+
+
 def _batch_days(rows: DataFrame) -> list:
     # One value per created day present in the micro-batch: bounded by the calendar.
     return [r[0] for r in rows.select("created_date").distinct().collect()]
@@ -60,7 +75,7 @@ def start_coverage_gap_stream(orders_stream: DataFrame, product_contracts: DataF
             if rows.isEmpty():
                 return
             days = _batch_days(rows)
-            emitted = _stored(spark, sink_path, days)
+            emitted = _stored(spark, sink_path, days, REPORT_SCHEMA)
             if emitted is not None:
                 rows = rows.subtract(emitted.select(*ORDER_COLUMNS))
             # A micro-batch is small next to the contract tables: count its key-days
@@ -77,7 +92,7 @@ def start_coverage_gap_stream(orders_stream: DataFrame, product_contracts: DataF
 
 def read_gap_stream_output(spark: SparkSession, sink_path: str) -> DataFrame:
     """The rows emitted so far, in report column order."""
-    return spark.read.parquet(sink_path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(sink_path).select(*REPORT_COLUMNS)
 
 
 def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: DataFrame,
@@ -89,26 +104,38 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
     A partner row counts for its created day D only when loaded before
     D + 1 + ``allowance_days`` days, 00:00 UTC. Later rows go to the side
     output ``<out_root>/too_late``, written by a second query through Spark's
-    exactly-once file sink. Counted rows are kept once per distinct 24-column
+    exactly-once file sink. Rows loaded in time that arrive after their day was
+    emitted go to ``<out_root>/after_emission``. Counted rows are kept once per distinct 24-column
     value, with their coverage flags, in ``<out_root>/counted``. A day is
     emitted to ``<out_root>/daily`` once, when the latest load time seen
     passes its allowance. Returns the (counting, side output) queries.
     """
     root = out_root.rstrip("/")
     counted_path, late_path, daily_path = f"{root}/counted", f"{root}/too_late", f"{root}/daily"
-    marks_path = f"{root}/_load_marks"
+    marks_path, missed_path = f"{root}/_load_marks", f"{root}/after_emission"
     on_time = utc_instant_before("loaded_at", "created_date", days=1 + allowance_days)
     partner = orders_stream.where(contains_ci("call_type", token))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = distinct_order_rows(batch.where(contains_ci("call_type", token) & on_time)).persist()
+        days = []
         try:
             if not rows.isEmpty():
-                stored = _stored(spark, counted_path, _batch_days(rows))
-                if stored is not None:
-                    rows = rows.subtract(stored.select(*ORDER_COLUMNS))
-                flagged = coverage_flags(rows, product_contracts, customer_contracts, small=None)
+                days = _batch_days(rows)
+                stored = _stored(spark, counted_path, days, FLAGGED_SCHEMA)
+                fresh = rows if stored is None else rows.subtract(stored.select(*ORDER_COLUMNS))
+                if files.exists(spark, daily_path):
+                    # A day is emitted once. Rows that were loaded in time but reach the
+                    # stream after that are set aside instead of being lost.
+                    done = spark.read.schema(DAILY_SCHEMA).parquet(daily_path).where(F.col("created_date").isin(days)).select("created_date")
+                    missed = fresh.join(done, "created_date", "left_semi").select(*ORDER_COLUMNS)
+                    aside = _stored(spark, missed_path, days, ORDER_SCHEMA)
+                    if aside is not None:
+                        missed = missed.subtract(aside.select(*ORDER_COLUMNS))
+                    _by_month(missed).write.mode("append").partitionBy("created_month").parquet(missed_path)
+                    fresh = fresh.join(done, "created_date", "left_anti").select(*ORDER_COLUMNS)
+                flagged = coverage_flags(fresh, product_contracts, customer_contracts, small=None)
                 _by_month(flagged).write.mode("append").partitionBy("created_month").parquet(counted_path)
         finally:
             rows.unpersist()
@@ -124,11 +151,16 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
         files.write_text(spark, f"{marks_path}/{batch_id}", str(latest))
         if not files.exists(spark, counted_path):
             return
-        counted = spark.read.parquet(counted_path)
-        passed = ~utc_instant_before(F.timestamp_micros(F.lit(latest)), "created_date", days=1 + allowance_days)
-        ready = counted.where(passed)
+        # Days that have just become final lie after those final at the last micro-batch,
+        # or have rows in this one; the literal bounds keep older months unread.
+        ready = spark.read.schema(f"{FLAGGED_SCHEMA}, created_month date").parquet(counted_path) \
+            .where(F.col("created_date") <= _final_day(latest, allowance_days))
+        if prev is not None:
+            first = min([_final_day(int(prev), allowance_days) + dt.timedelta(days=1), *days])
+            ready = ready.where((F.col("created_month") >= first.replace(day=1)) & (F.col("created_date") >= first))
         if files.exists(spark, daily_path):
-            ready = ready.join(spark.read.parquet(daily_path).select("created_date"), "created_date", "left_anti")
+            done = spark.read.schema(DAILY_SCHEMA).parquet(daily_path).select("created_date")
+            ready = ready.join(done, "created_date", "left_anti")
         daily = ready.groupBy("created_date").agg(
             F.count(F.lit(1)).alias("partner_rows"),
             F.count(F.when(F.col("is_gap"), 1)).alias("gap_rows"),
@@ -145,10 +177,18 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
 
 
 def read_daily_gap_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/daily").select(
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{out_root.rstrip('/')}/daily").select(
         "created_date", "partner_rows", "gap_rows", "customer_rows")
 
 
 def read_too_late(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows set aside for arriving after their day's allowance (committed output only)."""
+    """Rows set aside for loading after their day's allowance (committed output only)."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/too_late")
+
+
+def read_after_emission(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows loaded in time that reached the stream only after their day's counts were emitted."""
+    path = f"{out_root.rstrip('/')}/after_emission"
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], ORDER_SCHEMA)
+    return spark.read.schema(ORDER_SCHEMA).parquet(path)

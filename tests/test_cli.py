@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import table_root
+from table_cases import table_root
 
 from gapwatch.jobs import cli
 from gapwatch.jobs.reports import read_report

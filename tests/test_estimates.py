@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from conftest import duck_rows, rows_of, table_root
+from table_cases import duck_rows, rows_of, table_root
 
 from gapwatch.plans import metrics
 from gapwatch.plans.sql import reference_sql

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from conftest import rows_of, table_root
+from table_cases import rows_of, table_root
 
 from gapwatch.plans import contracts
 from gapwatch.sources.tables import load_tables

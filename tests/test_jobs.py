@@ -6,7 +6,7 @@ import datetime as dt
 import glob
 import os
 
-from conftest import rows_of
+from table_cases import rows_of
 from edge_tables import frames, order
 from pyspark.sql import functions as F
 
@@ -124,7 +124,7 @@ def test_late_order_rows(spark):
 
 
 def test_audit_sample_is_reproducible_subset(spark):
-    from conftest import table_root
+    from table_cases import table_root
     from gapwatch.plans.report import coverage_gap_report_for_days
     from gapwatch.sources.tables import load_tables
 
@@ -146,7 +146,7 @@ def test_audit_sample_is_reproducible_subset(spark):
 
 
 def test_backfill_entry_point_keeps_table_folders_apart(spark):
-    from conftest import table_root
+    from table_cases import table_root
 
     a = jobs.report_backfill_at(spark, table_root("sf0.001"), first_day=dt.date(2024, 2, 28),
                                 last_day=dt.date(2024, 3, 2))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from conftest import rows_of, table_root
+from table_cases import rows_of, table_root
 from pyspark.sql import functions as F
 
 from gapwatch.jobs import landing

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import table_root
+from table_cases import table_root
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -40,4 +40,16 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     mean = history.where(F.col("created_date") <= cut).select(F.avg("gap_rows")).first()[0]
     flat = actual.select(F.avg(F.abs(F.col("gap_rows") - F.lit(mean)))).first()[0]
     assert joined.count() == 28
-    assert mae <= flat * 1.1
+    assert mae < flat
+
+
+def test_back_test_beats_flat_forecasts_and_ignores_later_orders(spark):
+    t = load_tables(spark, table_root("sf0.1"), ("service_orders", "product_contracts", "customer_contracts", "partners"))
+    found = forecast.gap_forecast_accuracy(*t.values()).collect()
+    assert len(found) == 6 * t["partners"].count()
+    busy = [r for r in found if sum(r.actual) >= 28]
+    assert busy and sum(r.rmse ** 2 for r in busy) < sum(r.flat_rmse ** 2 for r in busy)
+    assert all(len(r.actual) == len(r.forecast) == 28 and min(r.forecast) >= 0 for r in found)
+    orders = t["service_orders"].where(F.col("created_date") < "2024-07-15")
+    earlier = forecast.gap_forecast_accuracy(orders, *list(t.values())[1:], cutoffs=1).collect()
+    assert {r.partner_id: r.forecast for r in earlier} == {r.partner_id: r.forecast for r in found if r.cutoff == dt.date(2024, 7, 15)}

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import table_root
+from table_cases import table_root
 
 from gapwatch.plans import contracts, metrics, orders, report
 

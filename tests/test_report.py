@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import duck_rows, rows_of, table_root
+from table_cases import duck_rows, rows_of, table_root
 from edge_tables import EXPECTED, frames
 from pyspark.sql import functions as F
 

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import random
 
-from conftest import duck_rows, rows_of
+from table_cases import duck_rows, rows_of
 from edge_tables import CC_SCHEMA, ORDER_SCHEMA, PC_SCHEMA, order
 
 from gapwatch.plans import metrics

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import rows_of, table_root
+from table_cases import rows_of, table_root
 
 from gapwatch.plans import report, sql_source
 from gapwatch.sources.tables import register_tables

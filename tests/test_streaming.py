@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import rows_of
+from table_cases import rows_of
 from edge_tables import CC_SCHEMA, ORDER_SCHEMA, PC_SCHEMA, YEAR, order
 
 from gapwatch.jobs.landing import RAW_ORDER_SCHEMA
