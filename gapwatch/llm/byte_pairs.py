@@ -78,9 +78,7 @@ class BytePairs:
             known = self.memo.get(word)
             if known is None:
                 known = self.merge(word.encode())
-                if len(self.memo) >= self.memo_words:
-                    self.memo = {}
-                if len(word) <= 64:
+                if len(word) <= 64 and len(self.memo) < self.memo_words:
                     self.memo[word] = known
             ids += known
         return ids
