@@ -24,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapwatch.llm.tables import stored
 from gapwatch.llm.word_ids import WordIds, text_slices, tokenizer_file
+from gapwatch.operators.joins import fits_broadcast
 
 MAGIC = b"TOKB"
 HEADER = struct.Struct("<4sIIIqqqq")
@@ -33,6 +35,8 @@ BLOCK_IDS = 1 << 13
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
     """Ids in ``width`` bits each, lowest bit first; the last byte is filled with zeros."""
+    if width in (8, 16, 32):
+        return ids.astype(f"<u{width // 8}").tobytes()
     groups = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     groups.reshape(-1)[:len(ids)] = ids
     out = np.zeros((len(groups), width + 8), np.uint8)
@@ -46,6 +50,8 @@ def pack_bits(ids: np.ndarray, width: int) -> bytes:
 
 def unpack_bits(data: bytes | memoryview, count: int, width: int) -> np.ndarray:
     """The first ``count`` ids of packed data."""
+    if width in (8, 16, 32):
+        return np.frombuffer(data, f"<u{width // 8}", count).astype("<u4")
     groups = -(-count // 8)
     raw = np.zeros((groups, width), np.uint8)
     packed = np.frombuffer(data, np.uint8)[:groups * width]
@@ -192,6 +198,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = parts.select("part", F.coalesce(
         F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     starts = totals.select("part", "segment", F.coalesce(F.sum("total").over(in_part), F.lit(0)).alias("_inside")).join(before, "part")
+    # One short row per segment; sent to all executors, if not too many, so that the ids need no shuffle.
+    starts = stored(starts, "segment-starts")
+    starts = F.broadcast(starts) if fits_broadcast(starts) else starts
     rows = files.mapInArrow(documents, "part long, segment long, doc_id long, inside long, n_tokens long, ids binary")
     return rows.join(starts, ["part", "segment"]).select(
         "doc_id", (F.col("_before") + F.col("_inside") + F.col("inside")).alias("start"), "n_tokens", "ids")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 24 << 20
+BATCH_BYTES, WORDS_AT_ONCE = 16 << 20, 1 << 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +47,11 @@ def spread(lengths: np.ndarray, starts: np.ndarray, which: np.ndarray) -> np.nda
     """Positions of all elements of the runs ``which``, one run after another."""
     n = lengths[which]
     ends = np.cumsum(n)
-    return np.repeat(starts[which] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
+    total = int(ends[-1]) if len(ends) else 0
+    kind = np.int32 if max(total, int(starts.max(initial=0))) < 1 << 31 else np.int64
+    at = np.arange(total, dtype=kind)
+    at += np.repeat((starts[which] - (ends - n)).astype(kind), n)
+    return at
 
 
 class WordIds:
@@ -102,7 +106,7 @@ class WordIds:
         for i in odd:
             words[i] = ""
         lines = self.parts.sub(r" \g<0> ", "\n".join(words).lower()).replace("\n", " \n") + " \n"
-        ranks = np.array(self.merger.encode_ordinary(lines), np.int64) if words else np.zeros(0, np.int64)
+        ranks = np.array(self.merger.encode_ordinary(lines), np.int64)
         breaks = np.flatnonzero(ranks == self.line)
         counts = np.diff(breaks, prepend=-1) - 1
         ids = self.id_of_rank[np.delete(ranks, breaks)]
@@ -121,7 +125,9 @@ class WordIds:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
         which = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, counts = self._words(coded.dictionary.to_pylist())
+        words = coded.dictionary
+        parts = [self._words(words[at:at + WORDS_AT_ONCE].to_pylist()) for at in range(0, len(words), WORDS_AT_ONCE)]
+        ids, counts = (np.concatenate(p) for p in zip(*parts)) if parts else (np.zeros(0, self.dtype), np.zeros(0, np.int64))
         ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
         if end_id is not None:
             which = np.insert(which, ends, len(counts))
