@@ -19,7 +19,7 @@ from gapwatch.llm.word_ids import WordIds, text_slices, tokenizer_file
 BLOCK_IDS = 1 << 20
 
 
-def write_flat_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, file_documents: int = 20_000) -> None:
+def write_flat_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, file_documents: int = 4_000) -> None:
     """Write the ids of all texts as flat files of unsigned 16-bit ids, each document closed by ``end_id``.
 
     Rows keep their order. Strings of special tokens inside a text are ordinary

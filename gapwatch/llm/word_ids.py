@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES, WORDS_AT_ONCE = 16 << 20, 1 << 16
+BATCH_BYTES, WORDS_AT_ONCE = 6 << 20, 1 << 15
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,6 +41,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = BATCH_B
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+        pa.default_memory_pool().release_unused()  # workers stay alive between tasks
 
 
 def spread(lengths: np.ndarray, starts: np.ndarray, which: np.ndarray) -> np.ndarray:
