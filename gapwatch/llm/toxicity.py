@@ -15,11 +15,10 @@ from gapwatch.llm.tables import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 
-
 def terms(text: str | None) -> set[str]:
-    """What voters look for in a text: its words in small letters, and the first three letters of longer ones."""
+    """What voters look for in a text: its words in small letters, and the stems of three to six letters that they start with."""
     words = set(WORD.findall((text or "").lower()))
-    return words | {w[:3] + "*" for w in words if len(w) > 3}
+    return words | {w[:n] + "*" for w in words for n in range(3, min(7, len(w)))}
 
 
 @dataclass
@@ -31,27 +30,27 @@ class LabelModel:
     on_clean: np.ndarray
     weight: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Chance that each text is toxic. Voters that abstain say nothing; that all abstain counts as a vote."""
+    def odds(self, votes: np.ndarray) -> np.ndarray:
+        """Log odds that each text is toxic. Voters that abstain say nothing; that all abstain counts as a vote."""
         say = np.log(self.on_toxic / self.on_clean) * self.weight
-        odds = np.log(self.toxic_share / (1 - self.toxic_share)) + with_silence(votes) @ say
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        return np.log(self.toxic_share / (1 - self.toxic_share)) + with_silence(votes) @ say
 
 
 def with_silence(votes: np.ndarray) -> np.ndarray:
     return np.hstack([votes, ~votes.any(1, keepdims=True)])
 
 
-def fit_label_model(votes: np.ndarray, first_guess: np.ndarray, rounds: int = 15) -> LabelModel:
-    """Estimate the voters' accuracies and correlations by expectation maximisation.
+def fit_label_model(votes: np.ndarray, labels: np.ndarray, label_odds: float = 4.0, rounds: int = 15) -> np.ndarray:
+    """Chance that each text is toxic, from voters whose accuracies and correlations are estimated by expectation maximisation.
 
-    Given the label, voters that still speak up together are correlated; each
+    Given the truth, voters that still speak up together are correlated; each
     one's say is divided by the sum of its clear correlations, its own included.
-    The share of toxic texts stays that of the first guess, which comes from labels.
+    The given labels may be wrong: they count as one more voter, with log odds
+    ``label_odds``.
     """
-    guess, n = first_guess.astype(float), len(votes)
-    heard = with_silence(votes)
-    share = float(np.clip(guess.mean(), 1e-3, 1 - 1e-3))
+    n, heard = len(votes), with_silence(votes)
+    share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3))
+    guess = np.clip(labels, 0.02, 0.98)
     for _ in range(rounds):
         on_toxic = (guess @ heard + 0.5) / (guess.sum() + 1)
         on_clean = ((1 - guess) @ heard + 0.5) / (n - guess.sum() + 1)
@@ -60,9 +59,9 @@ def fit_label_model(votes: np.ndarray, first_guess: np.ndarray, rounds: int = 15
         related = np.abs(rest.T @ rest / n / size[:, None] / size)
         weight = 1 / np.where(related > max(0.3, 4 / np.sqrt(n)), related, 0)[:-1].sum(0).clip(1)
         weight[-1] = 1
-        model = LabelModel(share, on_toxic, on_clean, weight)
-        guess = model.posterior(votes)
-    return model
+        odds = LabelModel(share, on_toxic, on_clean, weight).odds(votes) + label_odds * (2 * labels - 1)
+        guess = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return guess
 
 
 def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
@@ -125,8 +124,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, least_ti
     votes = np.zeros((len(heard), len(lexicon)))
     for i, row in enumerate(heard):
         votes[i, [place[t] for t in row.terms]] = 1
-    model = fit_label_model(votes, np.array([0.1 + 0.8 * r.toxic for r in heard]))
-    weights = fit_linear(votes, model.posterior(votes))
+    posterior = fit_label_model(votes, np.array([r.toxic for r in heard], float))
+    weights = fit_linear(votes, posterior)
     return ToxicityModel(dict(zip(lexicon, weights[:-1].tolist())), float(weights[-1]))
 
 
