@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.llm import packing, secrets, simhash, toxicity
 from gapwatch.llm.tables import stored, table
+from gapwatch.operators.joins import fits_broadcast
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,9 +20,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group; rows without one are dropped."""
+    """The document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows with equal ``doc_id`` and text count once. Rows without ``doc_id``
+    can't stand for a group and stay, each text once.
+    """
     groups = simhash.simhash_groups(docs, shingle=3, radius=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "first-documents")
+    repeated = first.where("rows > 1")
+    repeated = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
+    again = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
+    return docs.join(first.where("rows = 1"), "doc_id", "left_semi").select(docs.columns).unionByName(again)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

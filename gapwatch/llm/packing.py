@@ -172,7 +172,7 @@ def pack_documents(
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
     dealt = (
-        docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", F.length("text")).alias("_deal"))
+        docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("_deal"))
         .repartition("_deal").sortWithinPartitions("_deal").select("doc_id", "text")
     )
     return dealt.mapInArrow(_packer(path, end_id, size, group_documents, least_gap), SCHEMA)

@@ -2,18 +2,21 @@
 
 A flat file is nothing but ids of two or four bytes; an end-of-document id
 closes each document. Files of one folder form a stream in the order of their
-names, and a document may run on into the next block or file.
+names (numbers in them by value), and a document may run on into the next
+block or file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapwatch.llm.tables import stored
 from gapwatch.llm.word_ids import WordIds, text_slices, tokenizer_file
 
 BLOCK_IDS = 1 << 20
@@ -52,6 +55,11 @@ def document_ends(ids: np.ndarray, end_id: int, block: int = BLOCK_IDS) -> np.nd
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
+def _stream_order(file: str) -> Column:
+    """Sort key of file names: part by part, shorter parts first, so that part-100000 follows part-99999."""
+    return F.transform(F.split(file, "-"), lambda part: F.struct(F.length(part), part))
+
+
 def count_flat_tokens(spark: SparkSession, path: str, end_id: int, id_type: str = "<u2") -> DataFrame:
     """Documents of a flat token stream: ``file``, ``number``, ``start`` and ``n_tokens`` without the end id.
 
@@ -84,7 +92,7 @@ def count_flat_tokens(spark: SparkSession, path: str, end_id: int, id_type: str
 
     # Prefix scan over one short row per file: ids and documents before it, and
     # where the document that is open at its start began.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(_stream_order("file")).rowsBetween(Window.unboundedPreceding, -1)
     files_seen = files.mapInArrow(summary, "file string, ids long, documents long, last long")
     placed = files_seen.withColumns({
         "base": F.coalesce(F.sum("ids").over(earlier), F.lit(0)),
@@ -97,12 +105,24 @@ def count_flat_tokens(spark: SparkSession, path: str, end_id: int, id_type: str
                 (F.col("base") + F.col("end") - start).alias("n_tokens"))
     )
     rest = placed.agg(
-        F.sum("ids").alias("total"), F.coalesce(F.max(F.col("base") + F.col("last")), F.lit(0)).alias("start"), F.max("file").alias("file"),
+        F.sum("ids").alias("total"), F.coalesce(F.max(F.col("base") + F.col("last")), F.lit(0)).alias("start"), F.max_by("file", _stream_order("file")).alias("file"),
     ).where(F.col("total") > F.col("start"))
     return closed.unionByName(rest.select(
         "file", F.lit(None).cast("long").alias("number"), "start", (F.col("total") - F.col("start")).alias("n_tokens")))
 
 
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut tables into the same tasks at every scan, also when the number of executors changes in between."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def row_numbers(df: DataFrame, name: str = "number") -> DataFrame:
     """Number the rows of a stored table from 0 in the order in which a scan returns them."""
     place = F.monotonically_increasing_id()
@@ -119,6 +139,8 @@ def document_token_counts(docs: DataFrame, path: str, end_id: int, tokenizer: st
     Returns ``doc_id``, ``file``, ``number``, ``start`` and ``n_tokens`` (without
     the end id; NULL and empty texts have none). Repeated rows are counted each.
     """
-    write_flat_tokens(docs, path, end_id, tokenizer)
+    with _fixed_splits(docs.sparkSession):
+        write_flat_tokens(docs, path, end_id, tokenizer)
+        numbers = stored(row_numbers(docs.select("doc_id")), "document-numbers")
     counted = count_flat_tokens(docs.sparkSession, path, end_id)
-    return row_numbers(docs.select("doc_id")).join(counted, "number").select("doc_id", "file", "number", "start", "n_tokens")
+    return numbers.join(counted, "number").select("doc_id", "file", "number", "start", "n_tokens")

@@ -112,7 +112,7 @@ def test_separator_counts_match_the_library(docs, empty, scratch):
 def test_documents_run_on_across_files(spark, scratch):
     stream = np.array([7, 7, 9, 9, 7, 7, 7, 7, 9, 7], "<u2")  # 9 ends a document
     for i, (a, b) in enumerate([(0, 2), (2, 5), (5, 7), (7, 10)]):
-        stream[a:b].tofile(os.path.join(scratch, f"part-{i}"))
+        stream[a:b].tofile(os.path.join(scratch, f"part-{i + 8}"))  # part-10 follows part-9
     found = separators.count_flat_tokens(spark, scratch, 9).orderBy("start", "n_tokens").collect()
     assert [(r.number, r.start, r.n_tokens) for r in found] == [(0, 0, 2), (1, 3, 0), (2, 4, 4), (None, 9, 1)]
 
