@@ -63,7 +63,7 @@ def fit_encodings(train: DataFrame) -> dict[str, DataFrame]:
     mean = train.select(F.avg("label")).scalar()
     out = {}
     for name, keys in ENCODED_KEYS:
-        grouped = train.where(F.coalesce(*[F.col(k).isNotNull() for k in keys])).groupBy(*keys).agg(
+        grouped = train.dropna(subset=list(keys)).groupBy(*keys).agg(
             ((F.sum("label") + PRIOR_WEIGHT * mean) / (F.count(F.lit(1)) + PRIOR_WEIGHT)).alias(f"te_{name}"))
         out[name] = grouped
     out["_prior"] = train.sparkSession.range(1).select(mean.alias("prior"))

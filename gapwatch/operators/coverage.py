@@ -138,16 +138,17 @@ def gap_flags(kd: DataFrame, product_contracts: DataFrame, small: bool | None =
 
 
 def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
-                    small: bool | None = False) -> DataFrame:
+                    small: bool | None = False, keys_from: DataFrame | None = None) -> DataFrame:
     """Keep the gap rows of ``rows`` and add the five report contract columns.
 
     ``rows`` carries at least customer_id, item_suffix and created_date; each
     row is judged on its own created_date. A row with several in-force
     contracts without id appears once per distinct date pair. Rows without a
     customer are always gaps and never get a customer-level fill; rows without
-    an item are gaps that can still get one.
+    an item are gaps that can still get one. ``keys_from`` is as in
+    :func:`coverage_flags`.
     """
-    kd = key_days(rows)
+    kd = key_days(rows if keys_from is None else keys_from)
     if small is None:
         small = fits_broadcast(kd)
     events = key_day_events(kd, product_contracts, customer_contracts, small)
@@ -170,15 +171,17 @@ def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_cont
 
 
 def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame | None = None,
-                   small: bool | None = False) -> DataFrame:
+                   small: bool | None = False, keys_from: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``is_gap`` and, given customer contracts, ``has_agreement``; all rows kept.
 
     ``is_gap`` follows the report rule on each row's own created day;
     ``has_agreement`` is true when a customer-level agreement of the row's
     customer is in force that day. Both are computed once per key-day and
-    joined back in a single join.
+    joined back in a single join. ``keys_from`` holds the same key-days as
+    ``rows``, such as the order rows before repeated ones were removed; finding
+    the key-days then reads three narrow columns instead of whole rows.
     """
-    kd = key_days(rows)
+    kd = key_days(rows if keys_from is None else keys_from)
     if small is None:
         small = fits_broadcast(kd)
     events = key_day_events(kd, product_contracts, customer_contracts, small)

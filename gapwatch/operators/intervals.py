@@ -7,7 +7,7 @@ no period is paired with every other period of its key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -88,27 +88,35 @@ def overlapping_pairs(df: DataFrame, keys: list[str], id_col: str, start: str =
                       bucket_days: int = 64) -> DataFrame:
     """Pairs of periods of one key that share a day, smaller id first.
 
-    A bucketed band join: each period is listed under every ``bucket_days``
-    bucket it touches and periods meet only inside a shared bucket, so two
-    periods far apart in time are never compared. A pair is kept only in the
-    bucket holding its overlap start, which makes each pair appear once.
+    A bucketed band join with buckets of ``bucket_days``, 8 times that and so
+    on. Each period is listed in buckets at least as wide as itself, of which it
+    touches two at most, however long it is, and looks for partners there and in
+    the wider ones. A pair is kept only in the bucket
+    holding its overlap start, which makes each pair appear once.
     Output: keys, ``id_a``, ``id_b``, ``overlap_start``, ``overlap_end``.
     """
-    b0 = F.floor(F.unix_date(F.col(start)) / bucket_days).cast("long")
-    b1 = F.floor(F.unix_date(F.col(end)) / bucket_days).cast("long")
-    exploded = df.select(*keys, id_col, start, end, F.explode(F.sequence(b0, b1)).alias("_bucket"))
-    a = exploded.select(*keys, "_bucket", *[F.col(c).alias(f"_a_{c}") for c in (id_col, start, end)])
-    b = exploded.select(*keys, "_bucket", *[F.col(c).alias(f"_b_{c}") for c in (id_col, start, end)])
-    pairs = a.join(b, keys + ["_bucket"], "inner").where(F.col(f"_a_{id_col}") < F.col(f"_b_{id_col}"))
+    widths = [bucket_days * 8 ** i for i in range(8)]  # the last one exceeds all periods
+
+    def bucket(day: Column, level: Column) -> Column:
+        return F.floor(F.unix_date(day) / F.element_at(F.array(*map(F.lit, widths)), level + 1)).cast("long")
+
+    days = F.datediff(end, start) + 1
+    own = df.select(*keys, id_col, start, end, sum((days > w).cast("int") for w in widths[:-1]).alias("_own"))
+
+    def listed(periods: DataFrame, side: str) -> DataFrame:
+        touched = F.sequence(bucket(F.col(start), F.col("_level")), bucket(F.col(end), F.col("_level")))
+        return periods.select(*keys, "_level", F.explode(touched).alias("_bucket"),
+                              *[F.col(c).alias(f"_{side}_{c}") for c in (id_col, start, end, "_own")])
+
+    wide = listed(own.withColumn("_level", F.col("_own")), "a")
+    narrow = listed(own.withColumn("_level", F.explode(F.sequence("_own", F.lit(len(widths) - 1)))), "b")
+    a, b = F.col(f"_a_{id_col}"), F.col(f"_b_{id_col}")
+    pairs = wide.join(narrow, [*keys, "_level", "_bucket"]).where((a < b) | ((a > b) & (F.col("_a__own") > F.col("_b__own"))))
     o_start = F.greatest(f"_a_{start}", f"_b_{start}")
     o_end = F.least(f"_a_{end}", f"_b_{end}")
-    pairs = pairs.where(o_start <= o_end).where(
-        F.floor(F.unix_date(o_start) / bucket_days).cast("long") == F.col("_bucket")
-    )
+    pairs = pairs.where((o_start <= o_end) & (bucket(o_start, F.col("_level")) == F.col("_bucket")))
     return pairs.select(
-        *keys, F.col(f"_a_{id_col}").alias("id_a"), F.col(f"_b_{id_col}").alias("id_b"),
-        o_start.alias("overlap_start"), o_end.alias("overlap_end"),
-    )
+        *keys, F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), o_start.alias("overlap_start"), o_end.alias("overlap_end"))
 
 
 def daily_distinct_in_force(periods: DataFrame, id_col: str, first_day, last_day, name: str) -> DataFrame:

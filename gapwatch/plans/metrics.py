@@ -24,8 +24,8 @@ from gapwatch.sources.tables import load_tables
 def flagged_partner_rows(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame | None,
                          token: str) -> DataFrame:
     """Distinct partner order rows with ``is_gap`` (and ``has_agreement`` given agreements)."""
-    rows = distinct_order_rows(partner_orders(orders, token))
-    return coverage_flags(rows, product_contracts, customer_contracts)
+    mentioned = partner_orders(orders, token)
+    return coverage_flags(distinct_order_rows(mentioned), product_contracts, customer_contracts, keys_from=mentioned)
 
 
 def _counts():
@@ -52,8 +52,8 @@ def partner_daily_gap_counts(orders, product_contracts, customer_contracts, part
     partners; the partner tag is joined on afterwards by call type.
     """
     mapping = call_type_partners(orders, partners)
-    rows = distinct_order_rows(orders.join(mapping.select("call_type").distinct(), "call_type", "left_semi"))
-    flagged = coverage_flags(rows, product_contracts, customer_contracts)
+    mentioned = orders.join(mapping.select("call_type").distinct(), "call_type", "left_semi")
+    flagged = coverage_flags(distinct_order_rows(mentioned), product_contracts, customer_contracts, keys_from=mentioned)
     tagged = flagged.join(mapping, "call_type", "inner")
     return tagged.groupBy("partner_id", "created_date").agg(
         *_counts(), F.count(F.when(F.col("is_gap") & F.col("has_agreement"), 1)).alias("customer_rows"),
@@ -62,7 +62,7 @@ def partner_daily_gap_counts(orders, product_contracts, customer_contracts, part
 
 def gap_rate_by_brand_month(orders, product_contracts) -> DataFrame:
     """Monthly gap share of all order rows per normalized brand (any call type)."""
-    flagged = coverage_flags(distinct_order_rows(orders), product_contracts)
+    flagged = coverage_flags(distinct_order_rows(orders), product_contracts, keys_from=orders)
     return (
         flagged.groupBy(month_start("created_date").alias("month"), normalized_brand("brand").alias("brand"))
         .agg(F.count(F.lit(1)).alias("order_rows"), F.count(F.when(F.col("is_gap"), 1)).alias("gap_rows"))

@@ -77,10 +77,10 @@ def coverage_gap_report_for_days(orders: DataFrame, product_contracts: DataFrame
     """
     first, last = as_date(first_day), as_date(last_day)
     rows = orders.where((F.col("created_date") >= first) & (F.col("created_date") <= last))
-    candidates = distinct_order_rows(partner_orders(rows, token))
+    mentioned = partner_orders(rows, token)
     pc = contracts_in_force_between(product_contracts, first, last)
     cc = contracts_in_force_between(customer_contracts, first, last)
-    return attach_coverage(candidates, pc, cc).select(*REPORT_COLUMNS)
+    return attach_coverage(distinct_order_rows(mentioned), pc, cc, keys_from=mentioned).select(*REPORT_COLUMNS)
 
 
 def no_contract_orders(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
@@ -93,7 +93,7 @@ def no_contract_orders(orders: DataFrame, product_contracts: DataFrame, customer
 def uncovered_orders(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Distinct raw order rows (all 26 columns) that the report rule treats as gaps, any day."""
     rows = orders.select(*RAW_ORDER_COLUMNS).distinct()
-    return coverage_flags(rows, product_contracts).where("is_gap").select(*RAW_ORDER_COLUMNS)
+    return coverage_flags(rows, product_contracts, keys_from=orders).where("is_gap").select(*RAW_ORDER_COLUMNS)
 
 
 def product_contract_matches(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
@@ -117,18 +117,17 @@ def customer_contract_fallback(orders: DataFrame, product_contracts: DataFrame,
                                customer_contracts: DataFrame) -> DataFrame:
     """Pairings without a product contract id, paired again with in-force customer agreements.
 
-    Rows with a contract id are never paired (the guard sits in the join
-    condition, so they stay, padded).
+    Rows with a contract id are never paired: they skip the second join, so
+    it moves only the others by customer, and stay with NULL agreement columns.
     """
     matches = product_contract_matches(orders, product_contracts)
     right = customer_contracts.select(
         F.col("customer_id").alias("contract_customer_id"), "agreement_suffix",
         F.col("start_date").alias("_cc_start"), F.col("end_date").alias("_cc_end"),
     )
-    joined = interval_join(matches, right, [("customer_id", "contract_customer_id")],
-                           "created_date", "_cc_start", "_cc_end", how="left",
-                           guard=matches["contract_id"].isNull())
-    return joined.drop("_cc_start", "_cc_end")
+    joined = interval_join(matches.where("contract_id IS NULL"), right, [("customer_id", "contract_customer_id")],
+                           "created_date", "_cc_start", "_cc_end", how="left").drop("_cc_start", "_cc_end")
+    return joined.unionByName(matches.where("contract_id IS NOT NULL"), allowMissingColumns=True)
 
 
 def product_contracts_in_force(product_contracts: DataFrame, day=dt.date(2024, 3, 1)) -> DataFrame:

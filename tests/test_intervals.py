@@ -59,6 +59,13 @@ def test_overlapping_pairs_match_brute_force(spark):
         assert rows_of(contracts.overlapping_product_contracts(pc, bucket_days=bucket)) == expected
 
 
+def test_overlaps_of_contracts_without_a_real_end(spark):
+    day, never = dt.date(2024, 1, 1), dt.date(9999, 12, 31)
+    rows = [(1, 1, i, day + dt.timedelta(days=40 * i), never if i % 3 == 0 else day + dt.timedelta(days=40 * i + 50)) for i in range(12)]
+    pc = spark.createDataFrame(rows, "customer_id long, item_suffix int, contract_id long, start_date date, end_date date")
+    assert rows_of(contracts.overlapping_product_contracts(pc)) == _brute_overlaps(rows)
+
+
 def _brute_chains(rows, gap=31):
     parent = {}
 
