@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ WORD = re.compile(r"[^\W\d_]+")
 
 def terms(text: str | None) -> set[str]:
     """What voters look for in a text: its words in small letters, and the stems of three to six letters that they start with."""
-    words = set(WORD.findall((text or "").lower()))
-    return words | {w[:n] + "*" for w in words for n in range(3, min(7, len(w)))}
+    return {t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)}
+
+
+def word_terms(word: str) -> list[str]:
+    return [word, *(word[:n] + "*" for n in range(3, min(7, len(word))))]
 
 
 @dataclass
@@ -82,10 +86,20 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 1.0, roun
 class ToxicityModel:
     weights: dict[str, float]
     constant: float
+    memo: dict[str, list[str]] = field(default_factory=dict)  # terms with a weight, by word
+    memo_words: int = 200_000
 
     def score(self, text: str | None) -> float:
-        odds = self.constant + sum(self.weights.get(t, 0.0) for t in terms(text))
-        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        heard = set()
+        for word in set(WORD.findall((text or "").lower())):
+            known = self.memo.get(word)
+            if known is None:
+                known = [t for t in word_terms(word) if t in self.weights]
+                if len(word) <= 64 and len(self.memo) < self.memo_words:
+                    self.memo[word] = known
+            heard.update(known)
+        odds = math.fsum([self.constant, *(self.weights[t] for t in heard)])
+        return 1 / (1 + math.exp(-min(30.0, max(-30.0, odds))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, least_tie: float = 6.0, most_rows: int = 20_000, seed: int = 5) -> ToxicityModel:
