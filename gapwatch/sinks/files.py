@@ -1,4 +1,4 @@
-"""File-system steps the writers need: listing, renaming and small marker files.
+"""File-system steps the writers need: listing, renaming, ages and small marker files.
 
 They go through the Hadoop FileSystem of the session, so they work the same
 on local disk, HDFS or object stores.
@@ -45,6 +45,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def set_ages(spark: SparkSession, paths: list[str]) -> None:
+    """Give the files modification times a second apart, the first the oldest and the last as new as the newest was."""
+    found = [_fs(spark, path) for path in paths]
+    newest = max((fs.getFileStatus(p).getModificationTime() for fs, p in found), default=0)
+    for i, (fs, p) in enumerate(reversed(found)):
+        wanted = newest - 1000 * i
+        fs.setTimes(p, wanted, -1)
+        if abs(fs.getFileStatus(p).getModificationTime() - wanted) >= 1000:
+            raise OSError(f"the file system keeps its own modification time for {p}")
+
+
 def swap_in(spark: SparkSession, new: str, target: str, keep_old_at: str) -> None:
     """Make the complete folder ``new`` the folder ``target``.
 
