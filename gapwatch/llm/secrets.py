@@ -1,4 +1,4 @@
-"""Secrets in texts: known patterns, and strings that pass a battery of randomness tests.
+"""Secrets in texts: known patterns, and strings that pass a battery of randomness tests and are unlike ordinary ones.
 
 Everything is built from DataFrame functions. Offsets count code points.
 """
@@ -88,49 +88,74 @@ def _battery(m: Column) -> Column:
     return F.element_at(F.transform(F.array(found), tests), 1)
 
 
-LONGEST_CLASS, BINS, MOST_SIGMA = 16, 60, 4.0
+# Random keys of up to some hundred characters are within MOST_SIGMA in more than 99% of cases, but
+# long ones of small letters and digits alone are not: they use half of the alphabet they are tested on.
+# Ordinary strings in languages that the reference lacks reach up to about 7 bits.
+MOST_SIGMA, LEAST_BITS, MOST_BITS = 4.0, 10, 200
+# The fixed reference of ordinary strings: bits that each symbol costs after each other one, as
+# hexadecimal digits. Symbols are a to z, any digit, anything else. Counted in 2.5 million letters of
+# licenses, program code and messages in English, German, French, Spanish and Italian.
+SYMBOLS, PAIRS = "abcdefghijklmnopqrstuvwxyz0123456789", (
+    "a545a768597343a67343569877c54768288835a38949a4564aaa48a53a5939a24a558929a5845aaa9ac63896199a3aa78848a6685a9a8ab4"
+    "67557668598463878335778688c44a87458a2aa69838a5755aaa79b4488929554a958457a456499aa8a439a919a93aa5764aa5747aaa8ad5"
+    "554545599a845336854486a7a6d649661aaa898a9927a98a4aaa99b5488729595aa59648a754696a97c43886258a3aa48847a95558986ad5"
+    "3498299a4aa85843a96759aa9ac5495436495a779648a943679a77d4865595797a854275a345466999c4376737885a849935a364499a57c6"
+    "a9a9aaaaaaaaa888a8890aaa9ac6486527684a7755489554677a68c4595838864a8889559843598a69c3498838a33aa78947a4555a7a67d4"
+    "5556366a5aa44375a34398a898b629aa19aa3aaa893aa79a78aaaaa639a729a42aa7a539a5695a78aac5583747984aa77984a8738a976974"
+    "7978599a6aa85643a644898a98c339892aaa2a97896a9985396a94b6768576aa9a98998aa95989a49853454445664874545475345668779c"
+)
+
+
+def _surprise(m: Column) -> Column:
+    """Bits by which a string is likelier as a random key than as an ordinary string.
+
+    An ordinary string reaches b bits with a chance of at most 2 ** -b, whatever
+    its length (Markov's inequality for the ratio of both likelihoods).
+    """
+    own = F.rtrim(m, F.lit("="))
+    letter_bits = F.when(own.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 4.0).when(own.rlike("^[A-Z2-7]+$"), 5.0).otherwise(6.0)
+    costs = F.split(F.lit(",".join(str(int(c, 16)) for c in PAIRS)), ",").cast("array<int>")
+
+    def symbol(c: Column) -> Column:
+        place = F.position(F.lower(c), F.lit(SYMBOLS))
+        return F.struct(F.when(place == 0, 28).otherwise(F.least(place, F.lit(27))).alias("id"), (c.between("a", "z")).alias("small"))
 
+    def step(a: Column, x: Column) -> Column:
+        # Capitals are rare after small letters and as likely as not elsewhere.
+        case = F.when(x["id"] > 26, 0.0).when(~a["small"], 1.0).when(x["small"], 0.2).otherwise(3.0)
+        return F.struct(x["id"].alias("id"), x["small"].alias("small"), (a["bits"] + F.element_at(costs, 28 * (a["id"] - 1) + x["id"]) + case).alias("bits"))
 
-def _length_class(m: Column) -> Column:
-    """Lengths in steps of about 1.4 times."""
-    return F.least(F.floor(2 * F.log2(F.length(m).cast("double"))), F.lit(LONGEST_CLASS)).cast("int")
+    start = F.struct(F.lit(28).alias("id"), F.lit(False).alias("small"), F.lit(0.0).alias("bits"))
+    ordinary = F.aggregate(F.transform(F.split(own, ""), symbol), start, step, lambda a: a["bits"])
+    return ordinary - F.length(own) * letter_bits - 2  # 2 bits for the choice of the alphabet
 
 
-def _mixed(m: Column) -> Column:
-    return m.rlike("[0-9]") & m.rlike("[A-Za-z]")
+def _has_letter(m: Column) -> Column:
+    return m.rlike("[A-Za-z]")
 
 
-def randomness_limits(docs: DataFrame, false_share: float = 0.05) -> dict[int, float]:
-    """For each length class, how far from random a string may be to count as a secret.
+def least_surprise(docs: DataFrame, false_share: float = 0.05) -> int | None:
+    """The bits from which a string counts as a secret; None if no string does.
 
-    Strings of letters alone are ordinary words and serve as decoys. For each
-    limit, the share of decoys of this length or shorter that pass it tells how
-    many of the other strings pass by chance; the widest limit is taken at
-    which those are at most ``false_share`` of all that pass. Only counts per
-    class and step reach the driver.
+    Of all different strings that pass, at most ``false_share`` are expected to
+    be ordinary ones (Benjamini-Hochberg). Repeats of a string count once. Only
+    counts per bit reach the driver.
     """
-    strings = docs.select(F.explode(_matches(F.col("text"), CANDIDATE)).alias("m")).where(_mixed(F.col("m")) | F.col("m").rlike("^[A-Za-z]+$"))
-    counts = strings.select(
-        _length_class(F.col("m")).alias("length"), _mixed(F.col("m")).alias("mixed"),
-        F.least(F.floor(_battery(F.col("m")) * 4), F.lit(BINS)).cast("int").alias("step"),
-    ).groupBy("length", "mixed", "step").agg(F.count(F.lit(1)).alias("n")).collect()
-    limits = {}
-    for own in {r.length for r in counts if r.mixed}:
-        decoys = [(r.step, r.n) for r in counts if not r.mixed and r.length <= own]
-        found = [(r.step, r.n) for r in counts if r.mixed and r.length == own]
-        for step in range(int(4 * MOST_SIGMA)):
-            chance = (1 + sum(n for s, n in decoys if s <= step)) / (1 + sum(n for _, n in decoys))
-            passed = sum(n for s, n in found if s <= step)
-            if passed and chance * sum(n for _, n in found) <= false_share * passed:
-                limits[own] = (step + 1) / 4
-    return limits
-
-
-def _random(m: Column, limits: dict[int, float]) -> Column:
-    if not limits:
+    strings = docs.select(F.explode(_matches(F.col("text"), CANDIDATE)).alias("m")).where(_has_letter(F.col("m"))).distinct()
+    bits = F.least(F.greatest(F.floor(_surprise(F.col("m"))), F.lit(0)), F.lit(MOST_BITS)).cast("int")
+    tested = strings.select("m", bits.alias("bits"))
+    passed = F.when(F.col("bits") < LEAST_BITS, 0).when(_battery(F.col("m")) < MOST_SIGMA, F.col("bits")).otherwise(0)
+    counts = {r.bits: r.n for r in tested.select(passed.alias("bits")).groupBy("bits").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for least in range(LEAST_BITS, MOST_BITS + 1):
+        if 0 < sum(counts.values()) * 2.0 ** -least <= false_share * sum(n for b, n in counts.items() if b >= least):
+            return least
+    return None
+
+
+def _random(m: Column, least: int | None) -> Column:
+    if least is None:
         return F.lit(False)
-    known = F.create_map(*(F.lit(v) for pair in sorted(limits.items()) for v in pair))
-    return F.when(_mixed(m), _battery(m) < F.coalesce(F.element_at(known, _length_class(m)), F.lit(-1.0))).otherwise(False)
+    return F.when(_has_letter(m) & (_surprise(m) >= least), _battery(m) < MOST_SIGMA).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
@@ -142,7 +167,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     column that is already called ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    limits = randomness_limits(docs, false_share)
+    least = least_surprise(docs, false_share)
     patterns = {kind: p for kind, (p, _, _) in PATTERNS.items()} | {"random": CANDIDATE}
     found = docs.withColumns({f"_{kind}": _matches(text, p) for kind, p in patterns.items()})
 
@@ -151,14 +176,14 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
     known = F.concat(*(placed(i, kind, _long_enough(kind)) for i, kind in enumerate(PATTERNS)))
-    found = found.withColumns({"_known": known, "_other": placed(len(PATTERNS), "random", lambda m: _random(m, limits))})
+    found = found.withColumns({"_known": known, "_other": placed(len(PATTERNS), "random", lambda m: _random(m, least))})
     apart = F.filter("_other", lambda s: ~F.exists("_known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.withColumn("secrets", F.array_sort(F.concat("_known", apart))).drop(*(f"_{k}" for k in patterns), "_known", "_other")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", false_share: float = 0.05) -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; of assignments the name stays. Other columns and clean texts keep as they are."""
-    limits = randomness_limits(docs, false_share)
+    least = least_surprise(docs, false_share)
 
     def rebuilt(text: Column, pattern: str, swap: Callable[[Column], Column]) -> Column:
         return F.array_join(F.zip_with(
@@ -168,7 +193,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", false_share: float = 0
         pattern, group, _ = PATTERNS["assign"]
         return F.concat(F.substring(m, F.lit(1), F.length(m) - F.length(F.regexp_extract(m, pattern, group))), F.lit(mask))
 
-    steps = [(CANDIDATE, lambda m: F.when(_random(m, limits), F.lit(mask)).otherwise(m))]
+    steps = [(CANDIDATE, lambda m: F.when(_random(m, least), F.lit(mask)).otherwise(m))]
     for kind, (pattern, _, _) in PATTERNS.items():
         new = assigned if kind == "assign" else lambda m: F.lit(mask)
         steps.append((pattern, lambda m, kind=kind, new=new: F.when(_long_enough(kind)(m), new(m)).otherwise(m)))
