@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm import (
-    byte_pairs, norm_buckets, packing, secrets, separators, simhash, token_files, toxicity, vantage, warc,
+    byte_pairs, norm_buckets, packing, secrets, separators, simhash, token_files, toxicity, vantage, vectors, warc,
 )
 from gapwatch.llm.tables import table
 from gapwatch.session import scratch_path
@@ -61,7 +61,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def largest_integer_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding in whole 64ths, exactly the 20 others with the largest inner product."""
-    rows = _embeddings(spark, folder).withColumn("vector", F.transform("vector", lambda x: F.floor(x.cast("double") * 64).cast("double")))
+    # floor turns NaN and infinity into ordinary numbers, so they are sorted out before it.
+    rows = _embeddings(spark, folder).where(vectors.usable("vector"))
+    rows = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x.cast("double") * 64).cast("double")))
     return _answers(norm_buckets.largest_products(rows, rows.where("id % 20 = 0"), k=20), "long")
 
 

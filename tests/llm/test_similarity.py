@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gapwatch.llm import norm_buckets, simhash, vantage
+from gapwatch.llm import norm_buckets, queries, simhash, vantage
 
 
 def components(ids, linked) -> dict:
@@ -80,6 +80,18 @@ def test_norm_buckets_find_exactly_the_largest_products(spark):
     assert norm_buckets.largest_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_integer_products_leave_out_vectors_that_are_not_finite(spark, scratch):
+    rows = [(i, [-1.0 - i, -1.0]) for i in range(30)]
+    odd = [(40, [float("nan"), 0.0]), (41, [float("inf"), 1.0]), (42, [float("-inf"), 1.0]), (43, [None, 1.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = queries.largest_integer_products(spark, scratch).orderBy("query_id", "rank").collect()
+    whole = 64 * np.array([v for _, v in rows])
+    for query in (0, 20):
+        best = brute(whole, query, 20)
+        assert [(r.vec_id, r.score) for r in found if r.query_id == query] == [(i, whole[i] @ whole[query]) for i in best]
+    assert {r.query_id for r in found} == {0, 20}
+
+
 @pytest.mark.parametrize("factor, least", [(1.0, 1.0), (1.5, 0.9)])
 def test_vantage_trees_reach_their_recall(spark, factor, least):
     rows, table = vectors(spark, whole=False)
