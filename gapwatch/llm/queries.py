@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm import (
-    byte_pairs, norm_buckets, packing, secrets, separators, simhash, token_files, toxicity, vantage, vectors, warc,
+    byte_pairs, filter_audit, merkle, norm_buckets, packing, repeats, secrets, separators, simhash, token_files, toxicity, vantage,
+    vectors, warc,
 )
-from gapwatch.llm.tables import table
+from gapwatch.llm.tables import stored, table
 from gapwatch.session import scratch_path
 
 
@@ -106,3 +107,38 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     known = listed(F.filter("secrets", lambda s: s["kind"] != "random"))
     return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(known, 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+# Documents fail with under 100 words, under 80% different words, over 10% capitals, or a symbol.
+FILTERS = {
+    "A": "words < 100", "B": "100 * distinct_words < 80 * words", "C": "100 * capitals > 10 * code_points", "D": "symbols > 0",
+}
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes at every step of every order, per language; filter E removes repeated texts."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), FILTERS, "E")
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether the proof holds after every seventh row was tampered with.
+
+    Rows count as tampered with if 7 divides the CRC-32 of their id; ``n_chars`` is one more there.
+    """
+    docs = table(spark, folder, "documents")
+    columns = [F.col(c) for c in merkle.MANIFEST]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    tampered = [changed if name == "n_chars" else c for name, c in zip(merkle.MANIFEST, columns)]
+    leaves = stored(docs.select(
+        "doc_id", F.col("lang").alias("part"), merkle.row_digest(*columns).alias("leaf"), merkle.row_digest(*tampered).alias("shown")), "leaves")
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return merkle.manifest(leaves, "shown").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold(F.col("shown"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document before and after passages of 35 words or more that repeat were removed, with a digest of the rest."""
+    return repeats.drop_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
