@@ -27,21 +27,63 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _spans(text: Column, matches: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
-    """Offsets of the matches to keep, added up from the lengths of all matches and the texts between them."""
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    lengths = F.zip_with(
-        F.split(text, pattern, -1), matches,
-        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("own"), F.coalesce(keep(m), F.lit(False)).alias("keep")))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.coalesce(x["own"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(x["keep"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(lengths, start, step, lambda done: done["spans"])).otherwise(none)
+def _before(values: Column, combine: Callable[[Column, Column], Column], rounds: int = 1, piece: int = 256) -> Column:
+    """For each element, all elements before it put together by ``combine``, from zero.
+
+    An array that grows in a fold is copied at each step, so only short pieces
+    are folded; what all pieces before one come to is found in the same way.
+    """
+    zero = F.lit(0).cast("long")
+
+    def fold(part: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<bigint>").alias("out"))
+        return F.aggregate(part, start, lambda a, x: F.struct(
+            combine(a["at"], x).alias("at"), F.concat(a["out"], F.array(a["at"])).alias("out")), lambda a: a["out"])
+
+    if not rounds:
+        return fold(values, zero)
+
+    def by_piece(all_: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / piece).cast("int")), lambda i: F.slice(all_, i * piece + 1, piece))
+
+    def joined(pieces: Column) -> Column:
+        firsts = _before(F.transform(pieces, lambda p: F.aggregate(p, zero, lambda a, x: combine(a, x))), combine, rounds - 1)
+        return F.flatten(F.zip_with(pieces, firsts, fold))
+
+    return _with(values, lambda all_: F.when(F.size(all_) > piece, _with(by_piece(all_), joined)).otherwise(fold(all_, zero)))
+
+
+def _spans(text: Column, matches: Column, pattern: str, keep: Callable[[Column], Column], secret: Callable[[Column], Column], unit: Callable = F.length) -> Column:
+    """Places of the matches to keep, from the lengths of all matches and the texts between them: start, end, and start of the secret part."""
+    none = F.array().cast("array<struct<start:bigint,end:bigint,secret:bigint>>")
+    lengths = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, m: F.struct(
+        unit(gap).cast("long").alias("gap"), F.coalesce(unit(m), F.lit(0)).cast("long").alias("own"), F.coalesce(keep(m), F.lit(False)).alias("keep"),
+        unit(secret(m)).cast("long").alias("secret")))
+
+    def placed(rows: Column) -> Column:
+        before = _before(F.transform(rows, lambda r: r["gap"] + r["own"]), lambda a, b: a + b)
+        kept = F.filter(F.zip_with(rows, before, lambda r, at: F.struct(r["keep"], (at + r["gap"]).alias("start"), r["own"], r["secret"])), lambda r: r["keep"])
+        return F.transform(kept, lambda r: F.struct(
+            r["start"].alias("start"), (r["start"] + r["own"]).alias("end"), (r["start"] + r["own"] - r["secret"]).alias("secret")))
+
+    return F.when(F.size(matches) > 0, _with(lengths, placed)).otherwise(none)
+
+
+def _replaced(text: Column, spans: Column, fill: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` with ``fill(start, end, reach)`` for spans in order of start, counted in bytes; ``reach`` is the end of all spans before."""
+    def rebuilt(x: Column) -> Column:
+        reach = _before(F.transform(x["spans"], lambda s: s["end"]), F.greatest)
+        parts = F.zip_with(x["spans"], reach, lambda s, r: F.concat(
+            F.substring(x["raw"], (r + 1).cast("int"), F.greatest(s["start"] - r, F.lit(0)).cast("int")).cast("string"), fill(s["start"], s["end"], r)))
+        end = F.array_max(F.transform(x["spans"], lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), F.substring(x["raw"], (end + 1).cast("int"), F.octet_length(x["raw"])).cast("string"))
+
+    return F.when(F.size(spans) > 0, _with(F.struct(text.cast("binary").alias("raw"), spans.alias("spans")), rebuilt)).otherwise(text)
 
 
 def _long_enough(kind: str) -> Callable[[Column], Column]:
@@ -158,45 +200,57 @@ def _random(m: Column, least: int | None) -> Column:
     return F.when(_has_letter(m) & (_surprise(m) >= least), _battery(m) < MOST_SIGMA).otherwise(False)
 
 
-def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
-    """Add ``secrets`` to every document: spans of kind assign, access, hex or random, by start and then kind.
+def _secret_part(kind: str) -> Callable[[Column], Column]:
+    pattern, group, _ = PATTERNS[kind]
+    return lambda m: F.regexp_extract(m, pattern, group) if group else m
 
-    Each is a struct of ``start``, ``place`` (of the kind), ``kind`` and ``end``;
-    the end is exclusive. Random strings are left out where they overlap a
-    known pattern. NULL and empty texts have none; repeated rows stay, and a
-    column that is already called ``secrets`` is replaced.
+
+def _with_spans(docs: DataFrame, least: int | None, unit: Callable = F.length) -> DataFrame:
+    """Add ``_known``, the spans of known patterns, and ``_other``, those of random strings, as start, place of the kind, kind, end and secret.
+
+    Random strings are looked for where no known secret is: in the text with
+    blanks, as many, in place of those.
     """
     text = F.coalesce("text", F.lit(""))
-    least = least_surprise(docs, false_share)
-    patterns = {kind: p for kind, (p, _, _) in PATTERNS.items()} | {"random": CANDIDATE}
-    found = docs.withColumns({f"_{kind}": _matches(text, p) for kind, p in patterns.items()})
 
-    def placed(place: int, kind: str, keep: Callable[[Column], Column]) -> Column:
-        spans = _spans(text, F.col(f"_{kind}"), patterns[kind], keep)
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end")))
+    def placed(place: int, kind: str, spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["secret"].alias("secret")))
+
+    def known(unit: Callable) -> Column:
+        return F.concat(*(placed(i, kind, _spans(text, F.col(f"_{kind}"), pattern, _long_enough(kind), _secret_part(kind), unit))
+                          for i, (kind, (pattern, _, _)) in enumerate(PATTERNS.items())))
+
+    found = docs.withColumns({f"_{kind}": _matches(text, pattern) for kind, (pattern, _, _) in PATTERNS.items()})
+    found = found.withColumn("_known", F.array_sort(known(F.octet_length)))
+    found = found.withColumn("_rest", _replaced(text, F.col("_known"), lambda start, end, reach: F.repeat(F.lit(" "), F.greatest(end - F.greatest(start, reach), F.lit(0)).cast("int"))))
+    if unit is not F.octet_length:
+        found = found.withColumn("_known", known(unit))
+    found = found.withColumn("_random", _matches(F.col("_rest"), CANDIDATE))
+    other = _spans(F.col("_rest"), F.col("_random"), CANDIDATE, lambda m: _random(m, least), lambda m: m, unit)
+    return found.withColumn("_other", placed(len(PATTERNS), "random", other)).drop(*(f"_{k}" for k in PATTERNS), "_rest", "_random")
+
 
-    known = F.concat(*(placed(i, kind, _long_enough(kind)) for i, kind in enumerate(PATTERNS)))
-    found = found.withColumns({"_known": known, "_other": placed(len(PATTERNS), "random", lambda m: _random(m, least))})
-    apart = F.filter("_other", lambda s: ~F.exists("_known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("_known", apart))).drop(*(f"_{k}" for k in patterns), "_known", "_other")
+def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
+    """Add ``secrets`` to every document: spans of kind assign, access, hex or random, by start and then kind.
+
+    Each is a struct of ``start``, ``place`` (of the kind), ``kind`` and ``end``;
+    the end is exclusive. Random strings are what is left beside known patterns.
+    NULL and empty texts have none; repeated rows stay, and a column that is
+    already called ``secrets`` is replaced.
+    """
+    found = _with_spans(docs, least_surprise(docs, false_share))
+    spans = F.transform(F.concat("_known", "_other"), lambda s: F.struct(*(s[c].alias(c) for c in ("start", "place", "kind", "end"))))
+    return found.withColumn("secrets", F.array_sort(spans)).drop("_known", "_other")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", false_share: float = 0.05) -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``; of assignments the name stays. Other columns and clean texts keep as they are."""
-    least = least_surprise(docs, false_share)
-
-    def rebuilt(text: Column, pattern: str, swap: Callable[[Column], Column]) -> Column:
-        return F.array_join(F.zip_with(
-            F.split(text, pattern, -1), _matches(text, pattern), lambda gap, m: F.concat(gap, F.coalesce(swap(m), F.lit("")))), "")
-
-    def assigned(m: Column) -> Column:
-        pattern, group, _ = PATTERNS["assign"]
-        return F.concat(F.substring(m, F.lit(1), F.length(m) - F.length(F.regexp_extract(m, pattern, group))), F.lit(mask))
-
-    steps = [(CANDIDATE, lambda m: F.when(_random(m, least), F.lit(mask)).otherwise(m))]
-    for kind, (pattern, _, _) in PATTERNS.items():
-        new = assigned if kind == "assign" else lambda m: F.lit(mask)
-        steps.append((pattern, lambda m, kind=kind, new=new: F.when(_long_enough(kind)(m), new(m)).otherwise(m)))
-    for pattern, swap in steps:
-        docs = docs.withColumn("text", F.when(F.col("text").rlike(pattern), rebuilt(F.col("text"), pattern, swap)).otherwise(F.col("text")))
-    return docs
+    """Replace the secrets that :func:`find_secrets` finds in ``text`` by ``mask``.
+
+    Of assignments the name stays. Secrets that touch or overlap become one
+    mask. Other columns and clean texts keep as they are.
+    """
+    found = _with_spans(docs, least_surprise(docs, false_share), F.octet_length)
+    spans = F.transform(F.concat("_known", "_other"), lambda s: F.struct(s["secret"].alias("start"), s["end"].alias("end")))
+    found = found.withColumn("_known", F.array_sort(spans))
+    new = _replaced(F.col("text"), F.col("_known"), lambda start, end, reach: F.when((start > reach) | (reach == 0), F.lit(mask)).otherwise(F.lit("")))
+    return found.withColumn("text", new).select(*docs.columns)
