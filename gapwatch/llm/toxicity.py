@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gapwatch.llm.tables import stored
 
 WORD = re.compile(r"[^\W\d_]+")
+MOST_SILENT = 0.2
+
 
 def terms(text: str | None) -> set[str]:
     """What voters look for in a text: its words in small letters, and the stems of three to six letters that they start with."""
@@ -102,13 +104,16 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, odds))))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, least_tie: float = 6.0, most_rows: int = 20_000, seed: int = 5) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, by_chance: float = 0.01, most_rows: int = 20_000, seed: int = 5) -> ToxicityModel:
     """Learn from labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
     About ``most_rows`` labelled rows are used, drawn by a hash of the id. The
-    ``voters`` terms most tied to toxic texts there, by ``least_tie`` standard
-    deviations at least and in toxic texts four times in five, each get a vote; the label model turns votes into posterior labels, on which the classifier is fitted.
-    Without rows of both labels the model scores 0 everywhere.
+    ``voters`` terms most tied to toxic texts there get a vote each, if they are
+    in toxic texts four times in five and so closely tied that only
+    ``by_chance`` of all terms are expected to be so by chance. The label model
+    turns votes into posterior labels, on which the classifier is fitted. A text
+    in which no voter speaks up scores MOST_SILENT at most, however many
+    labelled texts are toxic. Without rows of both labels all score 0.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, most_rows / max(1, known.count()))
@@ -130,9 +135,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, least_ti
         F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     base = (F.col("a") + F.col("b")) / (n1 + n0)
     tie = (F.col("a") / n1 - F.col("b") / n0) / F.sqrt(base * (1 - base) * (1 / n1 + 1 / n0) + 1e-9)
-    lexicon = [r.term for r in seen.select("term", "a", "b", tie.alias("tie")).where((F.col("tie") > least_tie) & (F.col("a") >= 4 * F.col("b"))).orderBy(F.desc("tie"), "term").limit(voters).collect()]
+    ties = stored(seen.select("term", "a", "b", tie.alias("tie")), "term-ties")
+    least_tie = math.sqrt(2 * math.log(max(1, ties.count()) / by_chance))
+    lexicon = [r.term for r in ties.where((F.col("tie") > least_tie) & (F.col("a") >= 4 * F.col("b"))).orderBy(F.desc("tie"), "term").limit(voters).collect()]
+    silent = math.log(MOST_SILENT / (1 - MOST_SILENT))
     if not lexicon:
-        return ToxicityModel({}, float(np.log(n1 / n0)))
+        return ToxicityModel({}, min(silent, math.log(n1 / n0)))
     place = {t: i for i, t in enumerate(lexicon)}
     heard = texts.select("toxic", F.array_intersect("terms", F.array(*map(F.lit, lexicon))).alias("terms")).collect()
     votes = np.zeros((len(heard), len(lexicon)))
@@ -140,7 +148,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, voters: int = 256, least_ti
         votes[i, [place[t] for t in row.terms]] = 1
     posterior = fit_label_model(votes, np.array([r.toxic for r in heard], float))
     weights = fit_linear(votes, posterior)
-    return ToxicityModel(dict(zip(lexicon, weights[:-1].tolist())), float(weights[-1]))
+    return ToxicityModel(dict(zip(lexicon, weights[:-1].tolist())), min(silent, float(weights[-1])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
