@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 from gapwatch.llm.vectors import Best, search_shards, usable
 
 
+def fixed_order(queries: np.ndarray, rows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Inner products of the marked pairs, minus infinity elsewhere.
+
+    Coordinates are added one after another, so that equal vectors get equal
+    scores wherever they stand; a matrix product doesn't promise that.
+    """
+    found = np.full(pairs.shape, -np.inf)
+    if 8 * np.count_nonzero(pairs) > pairs.size:
+        total = np.zeros(pairs.shape)
+        for a, b in zip(queries.T, rows.T):
+            total += a[:, None] * b
+        found[pairs] = total[pairs]
+    else:
+        q, r = np.nonzero(pairs)
+        total = np.zeros(len(q))
+        for a, b in zip(queries.T, rows.T):
+            total += a[q] * b[r]
+        found[q, r] = total
+    return found
+
+
 class VantageTree:
     """Splits points by their distance from a vantage point, again and again.
 
@@ -51,7 +72,10 @@ class VantageTree:
             if not len(which):
                 return
             if isinstance(node, np.ndarray):
-                best.add(which, self.ids[node], queries[which] @ self.rows[node].T)
+                own, rows = queries[which], self.rows[node]
+                slack = 1e-12 * np.sqrt(self.length2 * squares[which])
+                possible = own @ rows.T >= (best.least[which] - slack)[:, None]
+                best.add(which, self.ids[node], fixed_order(own, rows, possible))
                 return
             vantage, near, far, inner, outer = node
             away2 = squares[which] + self.length2 - 2 * queries[which] @ vantage[:-1]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from gapwatch.llm.tables import marked
 
 
 def test_stages_take_effect(spark, scratch):
@@ -23,3 +26,11 @@ def test_stages_take_effect(spark, scratch):
     assert sorted(kept) == [*range(40), 101, 102]
     assert kept[101] == "made up token = '[SECRET]' here" and kept[5] == rows[5][1]
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {*kept, None}
+
+
+def test_marked_rows_hold_all_ids(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    ids = rows.where("doc_id % 7 = 3")
+    found = {r.doc_id for r in marked(rows, ids, "doc_id", "maybe").where("maybe").collect()}
+    assert {r.doc_id for r in ids.collect()} <= found and len(found) < 7_500
+    assert marked(rows, ids.limit(0), "doc_id", "maybe").where(F.col("maybe")).count() == 0

@@ -100,3 +100,20 @@ def test_vantage_trees_reach_their_recall(spark, factor, least):
     assert hits >= least * 20 * 7
     assert all(np.isclose(r.score, rows[r.id] @ rows[r.query_id]) for r in found)
     assert vantage.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(6)
+    kinds = rng.normal(size=(9, 24))
+    rows = [kinds[k] for k in rng.integers(0, 9, 300)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<double>")
+    found = vantage.nearest_vectors(table, table.where("id % 20 = 0"), k=15, factor=1.0, leaf=7).collect()
+    for q in range(0, 300, 20):
+        scores = {}
+        for i, v in enumerate(rows):
+            total = 0.0
+            for a, b in zip(rows[q].tolist(), v.tolist()):
+                total += a * b
+            scores[i] = total
+        want = sorted((i for i in scores if i != q), key=lambda i: (-scores[i], i))[:15]
+        assert [(r.id, r.score) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == [(i, scores[i]) for i in want]
