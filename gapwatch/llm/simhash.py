@@ -150,7 +150,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, crowded:
     Returns ``doc_id``, ``fingerprint`` (16 lower-case hex digits) and
     ``component_id``, the smallest ``doc_id`` reachable over links. NULL text
     counts as empty; empty texts share fingerprint 0 and so one group. Repeated
-    rows stay. Rows without ``doc_id`` take their group's id but name none.
+    rows stay. Rows without ``doc_id`` link nothing: they get the group of an
+    equal fingerprint, NULL if no document has it.
     """
     def prints_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
