@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm import packing, secrets, simhash, toxicity
-from gapwatch.llm.tables import stored, table
-from gapwatch.operators.joins import fits_broadcast
+from gapwatch.llm.tables import marked, stored, table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +25,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     can't stand for a group and stay, each text once.
     """
     groups = simhash.simhash_groups(docs, shingle=3, radius=2)
-    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "first-documents")
-    repeated = first.where("rows > 1")
-    repeated = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
-    again = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
-    return docs.join(first.where("rows = 1"), "doc_id", "left_semi").select(docs.columns).unionByName(again)
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    doubtful = stored(ids.where("NOT _first OR _rows > 1").select("doc_id", "_first"), "doubtful-documents")
+    # Most documents surely stay, so their texts don't move.
+    found = marked(docs, doubtful, "doc_id", "_doubtful").withColumn("_doubtful", F.col("_doubtful") | F.col("doc_id").isNull())
+    checked = found.where("_doubtful").join(doubtful, "doc_id", "left").where("coalesce(_first, true)")
+    return found.where("NOT _doubtful").select(docs.columns).unionByName(
+        checked.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
