@@ -21,6 +21,11 @@ def contains_ci(col: str | Column, token: str | Column) -> Column:
     return F.coalesce(F.upper(_col(col)).contains(F.upper(tok)), F.lit(False))
 
 
+def trimmed(col: str | Column) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+
+
 def normalized_brand(col: str | Column = "brand") -> Column:
     """Brand compared after trimming white space and upper-casing; NULL stays NULL."""
-    return F.upper(F.regexp_replace(_col(col), r"^\s+|\s+$", ""))
+    return F.upper(trimmed(col))

@@ -96,6 +96,30 @@ def uncovered_orders(orders: DataFrame, product_contracts: DataFrame) -> DataFra
     return coverage_flags(rows, product_contracts, keys_from=orders).where("is_gap").select(*RAW_ORDER_COLUMNS)
 
 
+def order_plan_conflicts(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame) -> DataFrame:
+    """Order rows whose recorded plan dates and the contract tables disagree on whether they are covered.
+
+    ``conflict`` is plan_only if the plan covers the created day but the report
+    rule finds a gap (a contract may be missing), contract_only in the opposite
+    case (the order record may be outdated). ``agreement_in_force`` tells
+    whether the customer agreement named on the order held that day. Rows
+    without both plan dates say nothing and are left out.
+    """
+    dated = orders.where("plan_start_date IS NOT NULL AND plan_expiry_date IS NOT NULL")
+    flagged = coverage_flags(distinct_order_rows(dated), product_contracts, keys_from=dated)
+    planned = in_force(F.col("created_date"), "plan_start_date", "plan_expiry_date")
+    found = flagged.where(planned == F.col("is_gap")).withColumn("conflict", F.when(F.col("is_gap"), "plan_only").otherwise("contract_only"))
+    key = ["customer_id", "order_agreement_suffix", "created_date"]
+    agreements = customer_contracts.select(
+        F.col("customer_id").alias("_cc_cust"), F.col("agreement_suffix").alias("_cc_suffix"),
+        F.col("start_date").alias("_cc_start"), F.col("end_date").alias("_cc_end"))
+    held = interval_join(found.select(*key).distinct(), agreements, [("customer_id", "_cc_cust"), ("order_agreement_suffix", "_cc_suffix")],
+                         "created_date", "_cc_start", "_cc_end", how="left_semi").withColumn("_held", F.lit(True))
+    return found.join(held, key, "left").select(
+        "order_id", "item_suffix", "customer_id", "created_date", "status_code", "order_agreement_suffix", "plan_code",
+        "plan_start_date", "plan_expiry_date", "conflict", F.coalesce("_held", F.lit(False)).alias("agreement_in_force"))
+
+
 def product_contract_matches(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Every order row paired with each product contract in force on its created day.
 
@@ -197,3 +221,7 @@ def uncovered_orders_at(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_order_rows_at(spark: SparkSession, root: str) -> DataFrame:
     return distinct_order_rows(_tables(spark, root)[0])
+
+
+def order_plan_conflicts_at(spark: SparkSession, root: str) -> DataFrame:
+    return order_plan_conflicts(*_tables(spark, root))
