@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Kind of secret: its pattern, the group that is the secret, and that group's least length.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 # Strings that may be a key of an unknown format.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
