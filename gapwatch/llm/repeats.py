@@ -52,13 +52,10 @@ class Seeds:
     def anchors(self) -> np.ndarray:
         return np.unique(self.chosen)
 
-    def around(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words that can share a window with each anchor."""
-        first = np.maximum(0, anchors - (self.window - SEED))
-        return first, np.minimum(len(self.sums) - 1, anchors + self.window)
-
     def contexts(self, anchors: np.ndarray) -> np.ndarray:
-        first, stop = self.around(anchors)
+        """Hashes of the words that can share a window with each anchor, and of its place among them."""
+        first = np.maximum(0, anchors - (self.window - SEED))
+        stop = np.minimum(len(self.sums) - 1, anchors + self.window)
         return _mixed(self.spans(first, stop) + (anchors - first).astype(np.uint64))
 
 
@@ -97,28 +94,34 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in text_slices(batch, "_text"):
-                found = [[] for _ in range(7)]
+                found = [[] for _ in range(5)]
                 for one, print_, text in zip(*(some.column(c).to_pylist() for c in (*key, "_text"))):
                     own = seeds_of(text.split(), window)
                     if own is None:
                         continue
                     anchors = own.anchors()
-                    row = np.full(len(anchors), one), np.full(len(anchors), print_), anchors, own.hashes[anchors].view(np.int64), \
-                        own.contexts(anchors).view(np.int64), *own.around(anchors)
+                    row = np.full(len(anchors), one), np.full(len(anchors), print_), anchors.astype(np.int32), \
+                        own.hashes[anchors].view(np.int64), own.contexts(anchors).view(np.int64)
                     for column, values in zip(found, row):
                         column.append(values)
                 if found[0]:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], [*key, "place", "anchor", "context", "start", "stop"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], [*key, "place", "anchor", "context"])
 
-    met = stored(docs.mapInArrow(
-        seeds, "_id long, _print long, place long, anchor long, context long, start long, stop long"), "anchors")
+    met = stored(docs.mapInArrow(seeds, "_id long, _print long, place int, anchor long, context long"), "anchors")
+    # Counts are stored before they meet the rows again: a join can split a frequent key, but not while it also adds up.
+    shared = stored(met.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("rows"), (F.min("context") != F.max("context")).alias("mixed")).where("rows > 1").select("anchor", "mixed"), "anchor-counts")
+    met = stored(met.join(shared, "anchor"), "shared-anchors")
     # Rows with the same anchor and the same words around it are one kind; all of their windows repeat.
-    kinds = stored(met.groupBy("anchor", "context").agg(
+    mixed = met.where("mixed")
+    kinds = stored(mixed.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.struct(*key, "place")).alias("first")), "anchor-kinds")
-    whole = met.join(kinds.where("rows > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select(*key, "start", "stop")
+    alike = mixed.join(kinds.where("rows > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
+    # Spans may reach over the ends of a text.
+    whole = met.where("NOT mixed").select(*key, "place").unionByName(alike.select(*key, "place")).select(
+        *key, (F.col("place") - (window - SEED)).alias("start"), (F.col("place") + window).alias("stop"))
     # Where an anchor stands among different words, one row of each kind is compared window by window.
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    open_ = kinds.join(several, "anchor", "left_semi").groupBy("first._id", "first._print").agg(
+    open_ = kinds.groupBy("first._id", "first._print").agg(
         F.collect_list(F.struct("first.place", (F.col("rows") == 1).alias("alone"))).alias("places"))
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +135,14 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
                     start = np.flatnonzero(state[own.chosen])
                     anchors = own.chosen[start]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(start), one)), pa.array(np.full(len(start), print_)), pa.array(start),
+                        pa.array(np.full(len(start), one)), pa.array(np.full(len(start), print_)), pa.array(start, pa.int32()),
                         _signed(own.hashes[anchors]), _signed(own.spans(start, start + window)), pa.array(state[anchors] == 2)],
                         [*key, "start", "anchor", "window", "alone"])
 
     read = docs.select(*key, "_text").join(open_, key)
     compared = stored(read.mapInArrow(
-        windows, "_id long, _print long, start long, anchor long, window long, alone boolean"), "open-windows")
-    again = compared.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "window")
+        windows, "_id long, _print long, start int, anchor long, window long, alone boolean"), "open-windows")
+    again = stored(compared.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "window"), "repeated-windows")
     single = compared.where("alone").join(again, ["anchor", "window"], "left_semi").select(*key, "start", (F.col("start") + window).alias("stop"))
     return whole.unionByName(single)
 
@@ -165,7 +168,7 @@ def drop_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 for text, spans in zip(some.column("_text").to_pylist(), some.column("spans").to_pylist()):
                     words, parts, at = text.split(), [], 0
                     for span in spans or ():
-                        parts += words[at:span["start"]]
+                        parts += words[at:max(at, span["start"])]
                         at = max(at, span["stop"])
                     parts += words[at:]
                     rows.append((len(words), len(words) - len(parts), b" ".join(parts)))
