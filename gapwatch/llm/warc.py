@@ -46,10 +46,9 @@ class Record:
     fault: str | None = None
 
 
-def _plain(data: bytes, at: int) -> tuple[Record, int]:
-    """The record at ``at`` and where it ends; ValueError if a check fails."""
-    head = data.find(BREAK, at)
-    if not data.startswith(VERSION, at) or head < 0:
+def _plain(data: bytes, at: int, head: int) -> tuple[Record, int]:
+    """The record at ``at``, whose headers end at ``head``, and where it ends; ValueError if a check fails."""
+    if not data.startswith(VERSION, at) or head == len(data):
         raise ValueError("no version line or header end")
     lines = data[at:head].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -70,49 +69,89 @@ def _plain(data: bytes, at: int) -> tuple[Record, int]:
     return Record(at, headers, payload, length, end + 4 - at), end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``at`` and where it ends; ValueError if it is damaged."""
-    unpack, out, fed = zlib.decompressobj(31), [], at
-    try:
-        while not unpack.eof and fed < len(data):
-            out.append(unpack.decompress(data[fed:fed + (1 << 16)]))
-            fed = min(len(data), fed + (1 << 16))
-    except zlib.error as fault:
-        raise ValueError(f"gzip member: {fault}") from fault
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` holds, where it ends, and its fault if it is damaged.
+
+    Of a damaged member, all that can be unpacked before the fault is returned.
+    """
+    unpack, out, fed, step, fault = zlib.decompressobj(31), [], at, 1 << 16, None
+    while step and not unpack.eof and fed < len(data):
+        before = unpack.copy()
+        try:
+            out.append(unpack.decompress(data[fed:fed + step]))
+            fed = min(len(data), fed + step)
+        except zlib.error as problem:
+            # An error takes the whole piece with it; smaller ones bring out the rest.
+            unpack, step, fault = before, step // 2, f"gzip member: {problem}"
     if not unpack.eof:
-        raise ValueError("gzip member is cut off")
-    return b"".join(out), fed - len(unpack.unused_data)
+        return b"".join(out), fed, fault or "gzip member is cut off"
+    return b"".join(out), fed - len(unpack.unused_data), None
+
+
+def _packed_length(data: bytes, at: int, size: int) -> int:
+    """How many bytes of the gzip member at ``at`` hold its first ``size`` unpacked bytes."""
+    unpack, fed = zlib.decompressobj(31), at
+    while size:
+        piece = data[fed:fed + (1 << 16)]
+        size -= len(unpack.decompress(piece, size))
+        fed += len(piece) - len(unpack.unconsumed_tail)
+    return fed - at
+
+
+def _records_at(data: bytes, at: int, head: int) -> tuple[list[Record], int, str | None]:
+    """Records of the member or plain record at ``at``, where the last one ends, and what is wrong behind it."""
+    if not data.startswith(MEMBER, at):
+        try:
+            one, end = _plain(data, at, head)
+        except ValueError as problem:
+            return [], at, str(problem)
+        return [one], end, None
+    content, end, fault = _member(data, at)
+    found = list(salvage(content))
+    if fault:
+        if "incorrect" in fault and not any(r.fault for r in found):
+            # The checksum tells of a damage that no record shows, so any header may be wrong.
+            return [], at, fault
+        while found and found[-1].fault:
+            found.pop()
+        # Short of the last byte, as the unpacker looks ahead and may meet the fault.
+        end = at + _packed_length(data, at, found[-1].offset + found[-1].length - 1) if found else at
+    for r in found:
+        r.offset, r.length = at, end - at
+    return found, end, fault
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """All sound records of an archive, and a gap for each stretch of bytes that is not part of one.
 
     After a failed check the next gzip member or version line is searched and
-    tried, until one is sound. Offsets and lengths count the file's own bytes.
+    tried, until one is sound. A damaged gzip member still gives the records
+    that pass their own checks, unless its checksum alone tells of the damage;
+    the gap starts behind the last of them. Offsets
+    and lengths count the file's own bytes; records of one member share its.
     """
     at, gap, fault = 0, None, ""
+    places: dict[bytes, int] = {}
+
+    def following(marker: bytes, start: int) -> int:
+        """Where ``marker`` stands next; searched again only once its last place is passed."""
+        if places.get(marker, -1) < start:
+            place = data.find(marker, start)
+            places[marker] = place if place >= 0 else len(data)
+        return places[marker]
+
     while at < len(data):
-        try:
-            if data.startswith(MEMBER, at):
-                content, end = _member(data, at)
-                found = list(salvage(content)) if content else []
-                for r in found:
-                    r.offset, r.length = at, end - at
-            else:
-                one, end = _plain(data, at)
-                found = [one]
-        except ValueError as problem:
-            if gap is None:
-                gap, fault = at, str(problem)
-            following = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p >= 0]
-            at = min(following, default=len(data))
-            continue
-        if gap is not None:
+        found, end, problem = _records_at(data, at, following(BREAK, at))
+        if gap is not None and (found or not problem):
             yield Record(gap, length=at - gap, fault=fault)
             gap = None
         yield from found
+        if problem:
+            if gap is None:
+                gap, fault = end, problem
+            end = min(following(marker, max(end, at + 1)) for marker in (MEMBER, VERSION))
         at = end
-    if gap is not None:
+    if gap is not None and gap < len(data):
         yield Record(gap, length=len(data) - gap, fault=fault)
 
 
@@ -121,7 +160,8 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100, date:
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest ``page_id`` is a response and the others revisit it. NULL
-    html is an empty payload. A chunk of about ``chunk`` bytes is one row for
+    html is an empty payload. Rows that repeat the smallest ``page_id`` are all
+    responses. A chunk of about ``chunk`` bytes is one row for
     the writer; a file holds 32.
     """
     text = F.coalesce("html", F.lit(""))
@@ -129,7 +169,6 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100, date:
     repeated = stored(
         own.where(F.octet_length("html") >= least_revisit).groupBy("digest")
         .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-payloads")
-    # Of repeated rows with the smallest id each is a response.
     marked = own.join(repeated, "digest", "left").withColumn("first", F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first")))
 
     def archive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
