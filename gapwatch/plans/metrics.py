@@ -15,7 +15,7 @@ from gapwatch.functions.dates import month_start
 from gapwatch.functions.text import normalized_brand
 from gapwatch.operators.asof import earliest_started_after, latest_ended_before
 from gapwatch.operators.coverage import coverage_flags, distinct_order_rows
-from gapwatch.operators.partners import call_type_partners
+from gapwatch.operators.partners import call_type_partners, near_call_types
 from gapwatch.plans.report import partner_orders
 from gapwatch.schema import DEFAULT_TOKEN
 from gapwatch.sources.tables import load_tables
@@ -60,6 +60,18 @@ def partner_daily_gap_counts(orders, product_contracts, customer_contracts, part
     )
 
 
+def misspelt_partner_orders(orders, product_contracts, partners) -> DataFrame:
+    """Order rows that partner reports miss because one letter of the partner's name is wrong in the call type.
+
+    One row per partner and distinct ``order_id``, ``item_suffix``,
+    ``customer_id``, ``created_date`` and ``call_type``; ``gap`` tells whether
+    the report would have listed it.
+    """
+    near = near_call_types(orders, partners)
+    rows = orders.join(near, "call_type").select("partner_id", "order_id", "item_suffix", "customer_id", "created_date", "call_type").distinct()
+    return coverage_flags(rows, product_contracts).withColumnRenamed("is_gap", "gap")
+
+
 def gap_rate_by_brand_month(orders, product_contracts) -> DataFrame:
     """Monthly gap share of all order rows per normalized brand (any call type)."""
     flagged = coverage_flags(distinct_order_rows(orders), product_contracts, keys_from=orders)
