@@ -69,20 +69,25 @@ def backfill_reports(orders: DataFrame, product_contracts: DataFrame, customer_c
     if missing:
         rows = coverage_gap_report_for_days(orders, product_contracts, customer_contracts, token,
                                             min(missing), max(missing))
-        rows = rows.where(F.col("created_date").isin(missing))
-        staging = f"{root}/_staging/backfill-{uuid.uuid4().hex}"
-        rows.withColumn("_day", F.date_format("created_date", "yyyy-MM-dd")).hint("rebalance", "_day") \
-            .write.partitionBy("_day").options(**CSV_OPTIONS).csv(staging)
-        written = {name.split("=", 1)[1] for name in files.list_dirs(spark, staging) if name.startswith("_day=")}
-        for d in missing:
-            name = d.isoformat()
-            src = f"{staging}/_day={name}"
-            if name not in written:
-                files.write_text(spark, f"{src}/part-00000-header.csv", HEADER)
-            files.rename(spark, src, f"{root}/{name}")
+        store_days(rows.where(F.col("created_date").isin(missing)), missing, root)
     return [f"{root}/{d.isoformat()}" for d in days]
 
 
+def store_days(rows: DataFrame, days: list[dt.date], root: str) -> None:
+    """Store computed report rows of ``days``, none of them stored yet, as described for :func:`backfill_reports`."""
+    spark = rows.sparkSession
+    staging = f"{root}/_staging/backfill-{uuid.uuid4().hex}"
+    rows.withColumn("_day", F.date_format("created_date", "yyyy-MM-dd")).hint("rebalance", "_day") \
+        .write.partitionBy("_day").options(**CSV_OPTIONS).csv(staging)
+    written = {name.split("=", 1)[1] for name in files.list_dirs(spark, staging) if name.startswith("_day=")}
+    for day in days:
+        name = day.isoformat()
+        src = f"{staging}/_day={name}"
+        if name not in written:
+            files.write_text(spark, f"{src}/part-00000-header.csv", HEADER)
+        files.rename(spark, src, f"{root}/{name}")
+
+
 def partner_reports(orders: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame,
                     partners: DataFrame, run_date=dt.date(2024, 3, 2)) -> DataFrame:
     """The report for every partner of the list at once, ``partner_id`` in front.
@@ -204,8 +209,11 @@ def report_backfill_at(spark, root, token=DEFAULT_TOKEN, first_day=dt.date(2023,
                        last_day=dt.date(2024, 12, 31)):
     """Store every day of the range and return the rows of all days."""
     tables = _tables(spark, root, "service_orders", "product_contracts", "customer_contracts")
-    backfill_reports(*tables, out_root=_out(spark, "report_backfill"), token=token, first_day=first_day, last_day=last_day)
-    return coverage_gap_report_for_days(*tables, token, first_day, last_day)
+    rows = _kept(coverage_gap_report_for_days(*tables, token, first_day, last_day), "backfill")
+    first, last = _day(first_day), _day(last_day)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    store_days(rows, days, _out(spark, "report_backfill"))
+    return rows
 
 
 def partner_reports_all_at(spark, root, run_date=dt.date(2024, 3, 2)):

@@ -6,7 +6,8 @@ scored the moment it arrives:
 
 * smoothed gap rates of the row's customer item, customer, brand, plan,
   provider, merchandise code and servicing unit in the training period
-  (target encoding, computed with grouped aggregations and joined back);
+  (target encoding, computed with grouped aggregations and joined back); a
+  training row gets the rates of other orders, never its own label;
 * plan timing: days from plan start and purchase to the order, days to plan
   expiry, and whether plan dates or keys are missing.
 
@@ -22,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.text import normalized_brand
@@ -40,6 +41,7 @@ ENCODED_KEYS = [
     ("unit", ["service_unit"]),
 ]
 PRIOR_WEIGHT = 5.0
+FOLDS = 5
 
 
 def _base_features(rows: DataFrame) -> DataFrame:
@@ -79,6 +81,21 @@ def apply_encodings(rows: DataFrame, encodings: dict[str, DataFrame]) -> DataFra
     return out
 
 
+def encode_from_other_orders(train: DataFrame) -> DataFrame:
+    """``train`` with the gap rates of its keys, each taken from the parts of the orders that the row isn't in."""
+    mean = train.select(F.avg("label")).scalar()
+    out = train.withColumn("_fold", F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)))
+    parts = out
+    for name, keys in ENCODED_KEYS:
+        sums = parts.dropna(subset=list(keys)).groupBy(*keys, "_fold").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        # At most one row per part for each key.
+        whole = Window.partitionBy(*keys)
+        others = (F.sum("_s").over(whole) - F.col("_s") + PRIOR_WEIGHT * mean) / (F.sum("_n").over(whole) - F.col("_n") + PRIOR_WEIGHT)
+        out = out.join(sums.select(*keys, "_fold", others.alias(f"te_{name}")), [*keys, "_fold"], "left").withColumn(
+            f"te_{name}", F.coalesce(F.col(f"te_{name}"), mean))
+    return out.drop("_fold")
+
+
 FEATURES = ["f_plan_age", "f_purchase_age", "f_to_expiry", "f_expired", "f_no_plan_dates", "f_no_customer",
             "f_no_item"] + [f"te_{name}" for name, _ in ENCODED_KEYS]
 
@@ -101,8 +118,7 @@ def train_gap_risk(orders, product_contracts, model_path: str, token=DEFAULT_TOK
         encodings = fit_encodings(train)
         for name, df in encodings.items():
             df.write.parquet(f"{model_path}/encodings/{name}")
-        encodings = _load_encodings(train.sparkSession, model_path)
-        features = apply_encodings(train, encodings).select("label", *FEATURES).persist()
+        features = encode_from_other_orders(train).select("label", *FEATURES).persist()
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),

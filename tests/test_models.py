@@ -29,6 +29,17 @@ def test_risk_scores_separate_gaps_on_later_orders(spark, scratch):
     assert scores.where(F.col("created_date") < "2024-07-01").count() == 0
 
 
+def test_training_rates_leave_out_the_rows_own_label(spark):
+    # Made up: every order has a customer of its own, so other orders tell nothing about it.
+    keys = ["item_suffix", "brand_key", "plan_code", "provider_code", "merchandise_code", "service_unit"]
+    rows = spark.range(40).select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"), (F.col("id") % 4 == 0).cast("double").alias("label"),
+                                  *(F.lit("same").alias(k) for k in keys))
+    encoded = gap_risk.encode_from_other_orders(rows).collect()
+    assert len(encoded) == 40 and all(abs(r.te_customer - 0.25) < 1e-9 for r in encoded)
+    parts = {r.te_brand for r in encoded}
+    assert 1 < len(parts) <= gap_risk.FOLDS
+
+
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     t = load_tables(spark, table_root("sf0.1"), ("service_orders", "product_contracts"))
     history = forecast.daily_gap_history(t["service_orders"], t["product_contracts"]).cache()
