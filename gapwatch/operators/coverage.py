@@ -54,28 +54,24 @@ def _probe(kd: DataFrame, small: bool | None) -> DataFrame:
     return F.broadcast(kd) if small else kd
 
 
-def key_day_events(kd: DataFrame, product_contracts: DataFrame, customer_contracts: DataFrame | None = None,
-                   small: bool | None = False) -> DataFrame:
-    """Everything the coverage rules need about each key-day, in one sorted pass.
+def key_day_events(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
+    """Everything the report rule needs about each key-day, in one sorted pass.
 
-    The key-days, the product contracts in force on them and (optionally) the
-    customer agreements in force on them are stacked as rows of three kinds
-    (probe, product, customer) and summarised with one window over
-    (customer_id, item_suffix, created_date). Every row carries:
+    The key-days and the product contracts in force on them are stacked as rows
+    of two kinds and summarised with one window over (customer_id, item_suffix,
+    created_date). Every row carries:
 
-    * ``_kind``: 0 product contract, 1 customer agreement, 2 the key-day itself;
+    * ``_kind``: 0 product contract, 2 the key-day itself;
     * ``_pc_id``, ``product_start_date``, ``product_end_date`` for product rows;
     * ``_products``: product contracts in force on the key-day;
-    * ``_null_ids``: how many of them have no contract id;
-    * ``_agreements``: customer agreements in force that day;
-    * ``min_agreement_suffix``: their least non-NULL suffix.
+    * ``_null_ids``: how many of them have no contract id.
 
     ``small=True`` broadcasts the key-days, ``None`` counts them first and
-    broadcasts below the row limit, so the contract tables stream past them
-    without a shuffle; otherwise both sides are shuffled on the keys.
+    broadcasts below the row limit, so the contract table streams past them
+    without a shuffle; otherwise both sides are shuffled on the keys, except a
+    contract table that is already stored in buckets by them.
     """
     probe = _probe(kd, small)
-    none_long, none_date, none_int = (F.lit(None).cast(t) for t in ("bigint", "date", "int"))
     pc = product_contracts.select(
         F.col("customer_id").alias("_pc_cust"), F.col("item_suffix").alias("_pc_item"),
         F.col("contract_id").alias("_pc_id"), F.col("start_date").alias("_pc_start"),
@@ -87,36 +83,40 @@ def key_day_events(kd: DataFrame, product_contracts: DataFrame, customer_contrac
         & in_force(probe[DAY], pc["_pc_start"], pc["_pc_end"]),
         "inner",
     ).select(probe[CUST], probe[ITEM], probe[DAY], F.lit(0).alias("_kind"), "_pc_id",
-             F.col("_pc_start").alias("product_start_date"), F.col("_pc_end").alias("product_end_date"),
-             none_int.alias("_suffix"))
-    parts = [products, kd.select(CUST, ITEM, DAY, F.lit(2).alias("_kind"), none_long.alias("_pc_id"),
-                                 none_date.alias("product_start_date"), none_date.alias("product_end_date"),
-                                 none_int.alias("_suffix"))]
-    if customer_contracts is not None:
-        cc = customer_contracts.select(
-            F.col("customer_id").alias("_cc_cust"), F.col("agreement_suffix").alias("_cc_suffix"),
-            F.col("start_date").alias("_cc_start"), F.col("end_date").alias("_cc_end"),
-        )
-        agreements = cc.join(
-            probe, (cc["_cc_cust"] == probe[CUST]) & in_force(probe[DAY], cc["_cc_start"], cc["_cc_end"]), "inner",
-        ).select(probe[CUST], probe[ITEM], probe[DAY], F.lit(1).alias("_kind"), none_long.alias("_pc_id"),
-                 none_date.alias("product_start_date"), none_date.alias("product_end_date"),
-                 F.col("_cc_suffix").alias("_suffix"))
-        parts.append(agreements)
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+             F.col("_pc_start").alias("product_start_date"), F.col("_pc_end").alias("product_end_date"))
+    none_long, none_date = (F.lit(None).cast(t) for t in ("bigint", "date"))
+    stacked = products.unionByName(kd.select(
+        CUST, ITEM, DAY, F.lit(2).alias("_kind"), none_long.alias("_pc_id"),
+        none_date.alias("product_start_date"), none_date.alias("product_end_date")))
     w = Window.partitionBy(CUST, ITEM, DAY)
-    is_product, is_agreement = F.col("_kind") == 0, F.col("_kind") == 1
+    is_product = F.col("_kind") == 0
     return stacked.select(
         "*",
         F.count(F.when(is_product, 1)).over(w).alias("_products"),
         F.count(F.when(is_product & F.col("_pc_id").isNull(), 1)).over(w).alias("_null_ids"),
-        F.count(F.when(is_agreement, 1)).over(w).alias("_agreements"),
-        F.min(F.when(is_agreement, F.col("_suffix"))).over(w).alias("min_agreement_suffix"),
     )
 
 
+def with_agreements(info: DataFrame, customer: str, day: str, kd: DataFrame, customer_contracts: DataFrame,
+                    small: bool = False) -> DataFrame:
+    """``info`` with ``_held`` and ``min_agreement_suffix`` of its customer's agreements in force on its day.
+
+    Only customer and day matter to an agreement, so agreements meet the
+    distinct customer-days of the key-days ``kd``: a customer's items do not
+    multiply with the customer's agreements. With ``small`` the key-days are
+    known to fit a broadcast, and so does one row for each customer-day.
+    """
+    days = kd.select(CUST, DAY).distinct()
+    probe = F.broadcast(days) if small else days
+    cc = customer_contracts.select(
+        F.col("customer_id").alias("_cc_cust"), "agreement_suffix", F.col("start_date").alias("_cc_start"), F.col("end_date").alias("_cc_end"))
+    held = cc.join(probe, (cc["_cc_cust"] == probe[CUST]) & in_force(probe[DAY], cc["_cc_start"], cc["_cc_end"])).groupBy(
+        probe[CUST].alias("_h_cust"), probe[DAY].alias("_h_day"),
+    ).agg(F.min("agreement_suffix").alias("min_agreement_suffix")).withColumn("_held", F.lit(True))
+    held = F.broadcast(held) if small else held
+    return info.join(held, (info[customer] == held["_h_cust"]) & (info[day] == held["_h_day"]), "left").drop("_h_cust", "_h_day")
+
+
 def product_gaps(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
     """Gap key-days with the dates the report shows for them.
 
@@ -125,14 +125,14 @@ def product_gaps(kd: DataFrame, product_contracts: DataFrame, small: bool | None
     in-force contract without id, or one row with NULL dates when no contract
     is in force at all. Key-days covered only by contracts with ids give no row.
     """
-    events = key_day_events(kd, product_contracts, None, small)
+    events = key_day_events(kd, product_contracts, small)
     keep = ((F.col("_kind") == 2) & (F.col("_products") == 0)) | ((F.col("_kind") == 0) & F.col("_pc_id").isNull())
     return events.where(keep).select(CUST, ITEM, DAY, "product_start_date", "product_end_date").distinct()
 
 
 def gap_flags(kd: DataFrame, product_contracts: DataFrame, small: bool | None = False) -> DataFrame:
     """One row per gap key-day: customer_id, item_suffix, created_date."""
-    events = key_day_events(kd, product_contracts, None, small)
+    events = key_day_events(kd, product_contracts, small)
     return events.where((F.col("_kind") == 2) & ((F.col("_products") == 0) | (F.col("_null_ids") > 0))) \
         .select(CUST, ITEM, DAY)
 
@@ -151,14 +151,14 @@ def attach_coverage(rows: DataFrame, product_contracts: DataFrame, customer_cont
     kd = key_days(rows if keys_from is None else keys_from)
     if small is None:
         small = fits_broadcast(kd)
-    events = key_day_events(kd, product_contracts, customer_contracts, small)
+    events = key_day_events(kd, product_contracts, small)
     keep = ((F.col("_kind") == 2) & (F.col("_products") == 0)) | ((F.col("_kind") == 0) & F.col("_pc_id").isNull())
     info = events.where(keep).select(
         F.col(CUST).alias("_g_cust"), F.col(ITEM).alias("_g_item"), F.col(DAY).alias("_g_day"),
         "product_start_date", "product_end_date",
-        F.when(F.col("_agreements") > 0, F.col(CUST)).alias("contract_customer_id"),
-        "min_agreement_suffix",
     ).distinct().withColumn("_gap", F.lit(True))
+    info = with_agreements(info, "_g_cust", "_g_day", kd, customer_contracts, small)
+    info = info.withColumn("contract_customer_id", F.when(F.col("_held"), F.col("_g_cust"))).drop("_held")
     joined = rows.join(
         info,
         (rows[CUST] == info["_g_cust"]) & (rows[DAY] == info["_g_day"]) & rows[ITEM].eqNullSafe(info["_g_item"]),
@@ -184,12 +184,13 @@ def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contr
     kd = key_days(rows if keys_from is None else keys_from)
     if small is None:
         small = fits_broadcast(kd)
-    events = key_day_events(kd, product_contracts, customer_contracts, small)
+    events = key_day_events(kd, product_contracts, small)
     info = events.where(F.col("_kind") == 2).select(
         F.col(CUST).alias("_i_cust"), F.col(ITEM).alias("_i_item"), F.col(DAY).alias("_i_day"),
         ((F.col("_products") == 0) | (F.col("_null_ids") > 0)).alias("_is_gap"),
-        (F.col("_agreements") > 0).alias("_agr"),
     )
+    if customer_contracts is not None:
+        info = with_agreements(info, "_i_cust", "_i_day", kd, customer_contracts, small)
     joined = rows.join(
         info,
         (rows[CUST] == info["_i_cust"]) & (rows[DAY] == info["_i_day"]) & rows[ITEM].eqNullSafe(info["_i_item"]),
@@ -197,5 +198,5 @@ def coverage_flags(rows: DataFrame, product_contracts: DataFrame, customer_contr
     )
     out = joined.withColumn("is_gap", F.coalesce(F.col("_is_gap"), F.lit(True)))
     if customer_contracts is not None:
-        out = out.withColumn("has_agreement", F.coalesce(F.col("_agr"), F.lit(False)))
-    return out.drop("_i_cust", "_i_item", "_i_day", "_is_gap", "_agr")
+        out = out.withColumn("has_agreement", F.coalesce(F.col("_held"), F.lit(False)))
+    return out.drop("_i_cust", "_i_item", "_i_day", "_is_gap", "_held", "min_agreement_suffix")
