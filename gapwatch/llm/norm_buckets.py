@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +70,7 @@ def largest_products(
     def kept(df: DataFrame) -> DataFrame:
         return df.select(F.col("id").cast("long").alias("id"), "vector").where(F.col("id").isNotNull() & usable("vector"))
 
-    def find(ids: np.ndarray, vectors: np.ndarray, best: Best, wanted: np.ndarray) -> None:
-        bucketed(ids, vectors, best, wanted, bucket, steep, focus)
+    def prepare(ids: np.ndarray, vectors: np.ndarray) -> Callable[[Best, np.ndarray], None]:
+        return lambda best, wanted: bucketed(ids, vectors, best, wanted, bucket, steep, focus)
 
-    return search_shards(kept(rows), kept(queries), find, k)
+    return search_shards(kept(rows), kept(queries), prepare, k)

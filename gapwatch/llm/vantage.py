@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +105,8 @@ def nearest_vectors(
         nonzero = F.exists("vector", lambda x: x != 0)
         return df.select(F.col("id").cast("long").alias("id"), "vector").where(F.col("id").isNotNull() & usable("vector") & nonzero)
 
-    def find(ids: np.ndarray, vectors: np.ndarray, best: Best, wanted: np.ndarray) -> None:
-        VantageTree(ids, vectors, leaf).search(best, wanted, factor)
+    def prepare(ids: np.ndarray, vectors: np.ndarray) -> Callable[[Best, np.ndarray], None]:
+        tree = VantageTree(ids, vectors, leaf)
+        return lambda best, wanted: tree.search(best, wanted, factor)
 
-    return search_shards(kept(rows), kept(queries), find, k)
+    return search_shards(kept(rows), kept(queries), prepare, k)

@@ -50,20 +50,27 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def search_shards(
-    rows: DataFrame, queries: DataFrame, find: Callable[[np.ndarray, np.ndarray, Best, np.ndarray], None],
-    k: int, shard_rows: int = 4096, block_queries: int = 4096,
+    rows: DataFrame, queries: DataFrame, prepare: Callable[[np.ndarray, np.ndarray], Callable[[Best, np.ndarray], None]],
+    k: int, values: int = 1 << 23, at_once: int = 4096,
 ) -> DataFrame:
     """The ``k`` best rows of every query: ``query_id``, ``rank``, ``id``, ``score`` (double).
 
     Both tables have ``id`` (long, not NULL) and ``vector``; a query meets the
     rows with vectors of its own length, except the row with its own id.
-    ``find`` offers one shard's rows to one block of queries. Each task holds
-    one shard and one block, however many of either there are; small tables
-    are cut finer, into two shards for each core.
+    ``prepare`` takes one shard's ids and rows and returns a function that
+    offers them to some queries, ``at_once`` at a time.
+
+    Each task holds one shard of rows and one block of queries, of about
+    ``values`` numbers each (64 MB), however many of either there are. Every
+    row is copied to each block and every query to each shard, so larger ones
+    move less. Small tables are cut finer, into two shards for each core.
     """
-    spark = rows.sparkSession
-    shards = max(-(-rows.count() // shard_rows), 2 * spark.sparkContext.defaultParallelism)
-    blocks = max(1, -(-queries.count() // block_queries))
+    def pieces(df: DataFrame) -> int:
+        count, widest = df.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+        return -(-count * (widest or 0) // values)
+
+    shards = max(pieces(rows), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(1, pieces(queries))
 
     def one(name: str, count: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(count)).cast("int")
@@ -76,12 +83,17 @@ def search_shards(
     right = queries.select("id", "vector", width, one("block", blocks).alias("block"), every(shards).alias("shard"))
 
     def shard(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        query_ids = queries.column("id").to_numpy()
-        best = Best(query_ids, k)
+        found = [pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
         if rows.num_rows and queries.num_rows:
-            find(rows.column("id").to_numpy(), _matrix(rows.column("vector")), best, _matrix(queries.column("vector")))
-        found = ~np.isneginf(best.scores)
-        return pa.table({"query_id": np.repeat(query_ids, found.sum(1)), "id": best.ids[found], "score": best.scores[found]})
+            offer = prepare(rows.column("id").to_numpy(), _matrix(rows.column("vector")))
+            for at in range(0, queries.num_rows, at_once):
+                some = queries.slice(at, at_once)
+                own = some.column("id").to_numpy()
+                best = Best(own, k)
+                offer(best, _matrix(some.column("vector")))
+                listed = ~np.isneginf(best.scores)
+                found.append(pa.table({"query_id": np.repeat(own, listed.sum(1)), "id": best.ids[listed], "score": best.scores[listed]}))
+        return pa.concat_tables(found)
 
     keys = ["width", "shard", "block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(shard, "query_id long, id long, score double")
