@@ -11,13 +11,15 @@ nothing, so a restart from the checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.dates import utc_instant_before
 from gapwatch.functions.text import contains_ci
-from gapwatch.operators.coverage import attach_coverage, coverage_flags, distinct_order_rows
+from gapwatch.operators.coverage import attach_coverage, coverage_flags, distinct_order_rows, project_orders
+from gapwatch.operators.joins import prefixed
 from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from gapwatch.sinks import files
 
@@ -40,6 +42,14 @@ def _stored(spark: SparkSession, path: str, days: list, schema: str) -> DataFram
     return spark.read.schema(f"{schema}, created_month date").parquet(path).where(F.col("created_month").isin(months) & F.col("created_date").isin(days))
 
 
+def _without(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``rows`` whose 24 order columns equal none of the stored rows' (NULLs are equal)."""
+    if stored is None:
+        return rows
+    theirs = prefixed(stored, "_s_", ORDER_COLUMNS)
+    return rows.join(theirs, reduce(lambda a, b: a & b, [rows[c].eqNullSafe(theirs[f"_s_{c}"]) for c in ORDER_COLUMNS]), "left_anti")
+
+
 def _by_month(df: DataFrame) -> DataFrame:
     """Add the partition column of the output tables and rebalance by it."""
     return df.withColumn("created_month", F.trunc("created_date", "month")).hint("rebalance", "created_month")
@@ -66,22 +76,22 @@ def start_coverage_gap_stream(orders_stream: DataFrame, product_contracts: DataF
     late rows are never dropped. The sink is an append-only Parquet table
     partitioned by created month; returns the ``StreamingQuery``.
     """
-    partner = orders_stream.where(contains_ci("call_type", token))
+    # A micro-batch is decoded with every column of its stream: only those of the report are kept.
+    partner = project_orders(orders_stream.where(contains_ci("call_type", token)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = distinct_order_rows(batch).persist()
+        rows = batch.distinct().persist()
         try:
             if rows.isEmpty():
                 return
             days = _batch_days(rows)
             emitted = _stored(spark, sink_path, days, REPORT_SCHEMA)
-            if emitted is not None:
-                rows = rows.subtract(emitted.select(*ORDER_COLUMNS))
             # A micro-batch is small next to the contract tables: count its key-days
             # and, below the limit, stream the contracts past a broadcast of them.
+            # Judging reads the rows several times, so emitted ones are taken out after it, once.
             report = attach_coverage(rows, product_contracts, customer_contracts, small=None).select(*REPORT_COLUMNS)
-            _by_month(report).write.mode("append").partitionBy("created_month").parquet(sink_path)
+            _by_month(_without(report, emitted)).write.mode("append").partitionBy("created_month").parquet(sink_path)
         finally:
             rows.unpersist()
 

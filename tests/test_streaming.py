@@ -78,3 +78,27 @@ def test_daily_counts_stream(spark, scratch):
     assert daily == [(D(2024, 3, 1), 2, 1, 0), (D(2024, 3, 2), 1, 1, 1)]
     late = sorted(r.order_id for r in gaps.read_too_late(spark, out).collect())
     assert late == [4, 5]
+
+
+def _seen_in_memory(monkeypatch, name):
+    """Notes, for each micro-batch that is judged, whether its rows are kept in memory."""
+    judge, kept = getattr(gaps, name), []
+
+    def noted(rows, *args, **kwargs):
+        kept.append(rows.storageLevel.useMemory)
+        return judge(rows, *args, **kwargs)
+
+    monkeypatch.setattr(gaps, name, noted)
+    return kept
+
+
+def test_reported_rows_are_judged_from_memory(spark, scratch, monkeypatch):
+    kept = _seen_in_memory(monkeypatch, "attach_coverage")
+    os.makedirs(os.path.join(scratch, "in"))
+    sink, ckpt = os.path.join(scratch, "rows"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(scratch, "in"))
+    for i, b in enumerate(_batches()[:2]):
+        _write_batch(spark, scratch, i, b)
+        gaps.start_coverage_gap_stream(stream, *_contracts(spark), sink, ckpt, token="acme").awaitTermination()
+    assert kept == [True, True]
+    assert sorted(r.order_id for r in gaps.read_gap_stream_output(spark, sink).collect()) == [1, 3]
