@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.dates import utc_instant_before
 from gapwatch.functions.text import contains_ci
-from gapwatch.operators.coverage import attach_coverage, coverage_flags, distinct_order_rows, project_orders
+from gapwatch.operators.coverage import attach_coverage, coverage_flags, project_orders
 from gapwatch.operators.joins import prefixed
-from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from gapwatch.schema import DEFAULT_TOKEN, ORDER_COLUMNS, ORDER_RENAMES, REPORT_COLUMNS, REPORT_SCHEMA
 from gapwatch.sinks import files
 
 
@@ -128,24 +128,26 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = distinct_order_rows(batch.where(contains_ci("call_type", token) & on_time)).persist()
+        rows = batch.where(contains_ci("call_type", token) & on_time).select(*ORDER_COLUMNS).distinct().persist()
         days = []
         try:
             if not rows.isEmpty():
                 days = _batch_days(rows)
-                stored = _stored(spark, counted_path, days, FLAGGED_SCHEMA)
-                fresh = rows if stored is None else rows.subtract(stored.select(*ORDER_COLUMNS))
+                fresh = rows
                 if files.exists(spark, daily_path):
                     # A day is emitted once. Rows that were loaded in time but reach the
                     # stream after that are set aside instead of being lost.
-                    done = spark.read.schema(DAILY_SCHEMA).parquet(daily_path).where(F.col("created_date").isin(days)).select("created_date")
-                    missed = fresh.join(done, "created_date", "left_semi").select(*ORDER_COLUMNS)
-                    aside = _stored(spark, missed_path, days, ORDER_SCHEMA)
-                    if aside is not None:
-                        missed = missed.subtract(aside.select(*ORDER_COLUMNS))
-                    _by_month(missed).write.mode("append").partitionBy("created_month").parquet(missed_path)
-                    fresh = fresh.join(done, "created_date", "left_anti").select(*ORDER_COLUMNS)
+                    done = [r[0] for r in spark.read.schema(DAILY_SCHEMA).parquet(daily_path)
+                            .where(F.col("created_date").isin(days)).select("created_date").collect()]
+                    if done:
+                        missed = rows.where(F.col("created_date").isin(done))
+                        for path, schema in ((counted_path, FLAGGED_SCHEMA), (missed_path, ORDER_SCHEMA)):
+                            missed = _without(missed, _stored(spark, path, done, schema))
+                        _by_month(missed).write.mode("append").partitionBy("created_month").parquet(missed_path)
+                        fresh = rows.where(~F.col("created_date").isin(done))
+                # Judging reads the rows several times, so counted ones are taken out after it, once.
                 flagged = coverage_flags(fresh, product_contracts, customer_contracts, small=None)
+                flagged = _without(flagged, _stored(spark, counted_path, days, FLAGGED_SCHEMA))
                 _by_month(flagged).write.mode("append").partitionBy("created_month").parquet(counted_path)
         finally:
             rows.unpersist()
@@ -179,7 +181,9 @@ def start_daily_gap_count_stream(orders_stream: DataFrame, product_contracts: Da
         daily.coalesce(1).write.mode("append").parquet(daily_path)
 
     trig = trigger or {"availableNow": True}
-    counting = orders_stream.writeStream.foreachBatch(step) \
+    # Every row's load time counts as progress, so rows of all partners stay.
+    timed = orders_stream.withColumnsRenamed(ORDER_RENAMES).select(*ORDER_COLUMNS, "loaded_at")
+    counting = timed.writeStream.foreachBatch(step) \
         .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/counts").trigger(**trig).start()
     side = partner.where(~on_time).writeStream.format("parquet") \
         .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/too_late").trigger(**trig).start(late_path)

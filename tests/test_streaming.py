@@ -102,3 +102,19 @@ def test_reported_rows_are_judged_from_memory(spark, scratch, monkeypatch):
         gaps.start_coverage_gap_stream(stream, *_contracts(spark), sink, ckpt, token="acme").awaitTermination()
     assert kept == [True, True]
     assert sorted(r.order_id for r in gaps.read_gap_stream_output(spark, sink).collect()) == [1, 3]
+
+
+def test_counted_rows_are_judged_from_memory(spark, scratch, monkeypatch):
+    kept = _seen_in_memory(monkeypatch, "coverage_flags")
+    os.makedirs(os.path.join(scratch, "in"))
+    out = os.path.join(scratch, "daily")
+    stream = spark.readStream.schema(RAW_ORDER_SCHEMA).parquet(os.path.join(scratch, "in"))
+    # The last delivery ends both days; then one row comes again and one comes for the first time.
+    again = [order(1, loaded_at=dt.datetime(2024, 3, 1, 9)), order(6, loaded_at=dt.datetime(2024, 3, 1, 11))]
+    for i, b in enumerate([*_batches(), again]):
+        _write_batch(spark, scratch, i, b)
+        for query in gaps.start_daily_gap_count_stream(stream, *_contracts(spark), out, os.path.join(scratch, "ckpt"), token="acme"):
+            query.awaitTermination()
+    assert kept[:2] == [True, True]
+    assert rows_of(gaps.read_daily_gap_counts(spark, out)) == [(D(2024, 3, 1), 2, 1, 0), (D(2024, 3, 2), 1, 1, 1)]
+    assert [r.order_id for r in gaps.read_after_emission(spark, out).collect()] == [6]
